@@ -88,3 +88,124 @@ SELECT coalesce(sol.day, bsc.day) AS day, solana_stable_balance, bsc_stable_bala
 FROM sol FULL OUTER JOIN bsc ON sol.day = bsc.day
 ORDER BY day DESC
 """
+
+
+def carried_stake_pool(snapshots: DataFrame, transfers: DataFrame, tok: Token, accounts: StakingAccounts,
+                       end) -> DataFrame:
+    """Per date from the account's first snapshot or flow through ``end``: balances carried over quiet days.
+
+    Both sides are at most one row per day; the dense date series and the
+    forward fill are windows over one row per date.
+    """
+    from ledgerlens.operators.ledger import latest_snapshots
+    from ledgerlens.operators.series import date_range
+
+    decimals = tok.decimals or 0
+    account_rows = snapshots.where(
+        (F.col("address") == F.lit(accounts.solana)) & (F.col("token_mint_address") == F.lit(tok.mint))
+        & (F.col("day") <= F.lit(end)))
+    sol = latest_snapshots(account_rows.where(F.col("token_balance").isNotNull()), keys=("day",)).select(
+        "day", F.col("token_balance").cast("double").alias("sol"))
+    flows = account_daily_flow(transfers, tok, accounts.bsc).where(F.col("day") <= F.lit(end))
+    firsts = account_rows.select(F.min("day").alias("d")).unionByName(flows.select(F.min("day").alias("d")))
+    first = firsts.agg(F.min("d")).first()[0]
+    if first is None:
+        return snapshots.sparkSession.createDataFrame(
+            [], "day date, solana_stable_balance double, bsc_stable_balance double, total_stable_balance double")
+    days = date_range(snapshots.sparkSession, first, end)
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    filled = days.join(F.broadcast(sol), "day", "left").join(F.broadcast(flows), "day", "left").select(
+        "day",
+        F.last("sol", ignorenulls=True).over(upto).alias("solana_stable_balance"),
+        F.when(F.count("flow").over(upto) > 0, F.sum(F.coalesce("flow", F.lit(0))).over(upto)).alias("raw"),
+    )
+    bsc = (F.col("raw").cast("double") / F.lit(float(10 ** decimals))).alias("bsc_stable_balance")
+    out = filled.select("day", "solana_stable_balance", bsc)
+    total = F.coalesce("solana_stable_balance", F.lit(0.0)) + F.coalesce("bsc_stable_balance", F.lit(0.0))
+    return out.withColumn("total_stable_balance", total)
+
+
+def carried_forward_stake_pool_balance(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Daily staking-pool stable balance per chain, carried over quiet days."""
+    from ledgerlens.functions.clock import as_utc
+    from ledgerlens.plans.holders import ledger_clock
+
+    t = Tables(spark, tables_dir)
+    tok = stable_token(t.registry)
+    end = as_utc(as_of or ledger_clock(t.transfers, tok)).date()
+    return carried_stake_pool(t.snapshots, t.transfers, tok, staking_accounts(t.registry), end)
+
+
+def staking_ratio(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Share of circulating stable supply held by the staking pool, per day."""
+    from ledgerlens.functions.clock import as_utc
+    from ledgerlens.plans.holders import ledger_clock
+    from ledgerlens.plans.supply import STABLE_START, carried_supply
+
+    t = Tables(spark, tables_dir)
+    tok = stable_token(t.registry)
+    end = as_utc(as_of or ledger_clock(t.transfers, tok)).date()
+    supply = carried_supply(t.snapshots, t.transfers, tok, STABLE_START, end).select(
+        "day", F.col("total_supply").alias("supply"))
+    pool = carried_stake_pool(t.snapshots, t.transfers, tok, staking_accounts(t.registry), end).select(
+        "day", F.col("total_stable_balance").alias("pool"))
+    staked = F.coalesce("pool", F.lit(0.0))
+    return supply.join(F.broadcast(pool), "day", "left").select(
+        "day", staked.alias("staked"), "supply",
+        F.when(F.col("supply") != 0, staked / F.col("supply")).alias("staking_ratio"))
+
+
+_CLOCK_DAY = f"(SELECT {sql.utc_date('max(evt_block_time)')} FROM token_transfers WHERE contract_address = {sql.STABLE_CONTRACT})"
+
+CARRIED_FORWARD_STAKE_POOL_BALANCE_SQL = f"""
+WITH rows AS (
+  SELECT day, block_time, token_balance FROM balance_snapshots
+  WHERE address = {SOL_STAKING_ACCOUNT} AND token_mint_address = {sql.STABLE_MINT} AND day <= {_CLOCK_DAY}
+),
+ev AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index
+                                 ORDER BY ingested_at, evt_block_time, contract_address, "from", "to", value) AS copy_no
+    FROM token_transfers
+    WHERE contract_address = {sql.STABLE_CONTRACT}
+      AND ("from" = {BSC_STAKING_ACCOUNT} OR "to" = {BSC_STAKING_ACCOUNT})
+  ) WHERE copy_no = 1
+),
+flows AS (
+  SELECT {sql.utc_date('evt_block_time')} AS day,
+         sum(CASE WHEN "to" = {BSC_STAKING_ACCOUNT} THEN value ELSE 0 END)
+       - sum(CASE WHEN "from" = {BSC_STAKING_ACCOUNT} THEN value ELSE 0 END) AS flow
+  FROM ev GROUP BY 1 HAVING {sql.utc_date('min(evt_block_time)')} <= {_CLOCK_DAY}
+),
+days AS (
+  SELECT CAST(t AS DATE) AS day FROM range(
+    (SELECT min(d) FROM (SELECT min(day) AS d FROM rows UNION ALL SELECT min(day) FROM flows)),
+    {_CLOCK_DAY} + 1, INTERVAL 1 DAY) r(t)
+),
+sol AS (
+  SELECT d.day, (SELECT CAST(token_balance AS DOUBLE) FROM rows r WHERE r.day <= d.day AND token_balance IS NOT NULL
+                 ORDER BY r.day DESC, r.block_time DESC, r.token_balance DESC LIMIT 1) AS s
+  FROM days d
+),
+bsc AS (
+  SELECT d.day, (SELECT CAST(sum(flow) AS DOUBLE) / 1e18 FROM flows f WHERE f.day <= d.day) AS b FROM days d
+)
+SELECT sol.day, sol.s AS solana_stable_balance, bsc.b AS bsc_stable_balance,
+       coalesce(sol.s, 0) + coalesce(bsc.b, 0) AS total_stable_balance
+FROM sol JOIN bsc USING (day)
+"""
+
+
+def _staking_ratio_sql() -> str:
+    from ledgerlens.plans.supply import CARRIED_FORWARD_SUPPLY_SQL
+
+    return f"""
+WITH s AS ({CARRIED_FORWARD_SUPPLY_SQL}),
+p AS ({CARRIED_FORWARD_STAKE_POOL_BALANCE_SQL})
+SELECT s.day, coalesce(p.total_stable_balance, 0) AS staked, s.total_supply AS supply,
+       CASE WHEN s.total_supply <> 0 THEN coalesce(p.total_stable_balance, 0) / s.total_supply END AS staking_ratio
+FROM s LEFT JOIN p USING (day)
+"""
+
+
+STAKING_RATIO_SQL = _staking_ratio_sql()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.operators.ledger import bsc_daily_balances, latest_snapshots, mint_snapshots, positive_part
 from ledgerlens.plans import sql
@@ -98,3 +98,129 @@ ORDER BY day DESC
 
 STABLE_DAILY_SUPPLY_SQL = _daily_supply_sql(sql.STABLE_MINT, sql.STABLE_CONTRACT, "2024-02-01", "1e18")
 STAKED_DAILY_SUPPLY_SQL = _daily_supply_sql(sql.STAKED_MINT, sql.STAKED_CONTRACT, "2025-06-01", "1")
+
+
+def carried_supply(snapshots: DataFrame, transfers: DataFrame, tok: Token, start: date, end: date) -> DataFrame:
+    """Per date from ``start`` through ``end``: supply counting idle holders at their last balance.
+
+    Each address contributes the change of its (positive, on BSC) balance on
+    the days it changes; those changes are summed per day and accumulated over
+    a dense date series (one row per date, bounded by the range).  BSC changes
+    before ``start`` are moved to ``start`` so earlier history is included.
+    """
+    from ledgerlens.operators.series import date_range
+
+    sol_rows = mint_snapshots(snapshots, tok.mint, start, end).where(F.col("token_balance").isNotNull())
+    sol_daily = latest_snapshots(sol_rows, keys=("day", "address"))
+    w = Window.partitionBy("address").orderBy("day")
+    sol_delta = sol_daily.select("day", (F.col("token_balance") - F.coalesce(
+        F.lag("token_balance").over(w), F.lit(0))).alias("d")).groupBy("day").agg(F.sum("d").alias("sol_d"))
+    bsc = bsc_daily_balances(transfers, tok.contract).where(F.col("day") <= F.lit(end))
+    pos = F.greatest(F.col("balance"), F.lit(0))
+    bsc_delta = bsc.select(F.greatest(F.col("day"), F.lit(start)).alias("day"),
+                           (pos - F.coalesce(F.lag(pos).over(
+                               Window.partitionBy("contract_address", "address").orderBy("day")), F.lit(0))).alias("d")
+                           ).groupBy("day").agg(F.sum("d").alias("bsc_d"))
+    days = date_range(snapshots.sparkSession, start, end)
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    scale = float(10 ** (tok.decimals or 0))
+    solana_supply = F.sum(F.coalesce("sol_d", F.lit(0))).over(running).cast("double")
+    bsc_supply = F.sum(F.coalesce("bsc_d", F.lit(0))).over(running).cast("double") / F.lit(scale)
+    return (
+        days.join(F.broadcast(sol_delta), "day", "left").join(F.broadcast(bsc_delta), "day", "left")
+        .select("day", solana_supply.alias("solana_supply"), bsc_supply.alias("bsc_supply"))
+        .withColumn("total_supply", F.col("solana_supply") + F.col("bsc_supply"))
+    )
+
+
+def carried_forward_supply(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Daily stable supply counting every holder's last known balance, also on idle days."""
+    from ledgerlens.functions.clock import as_utc
+    from ledgerlens.plans.holders import ledger_clock
+
+    t = Tables(spark, tables_dir)
+    tok = stable_token(t.registry)
+    end = as_utc(as_of or ledger_clock(t.transfers, tok)).date()
+    return carried_supply(t.snapshots, t.transfers, tok, STABLE_START, end)
+
+
+def history_path(spark: SparkSession, tables_dir: str) -> str:
+    """Default location of the stored supply history of one input folder."""
+    import hashlib
+
+    from ledgerlens.session import checkpoint_dir
+
+    base = spark.conf.get("ledgerlens.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/ledgerlens-output"
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/daily_supply_history-{digest}"
+
+
+def merge_by_day(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+    """Merge a day-keyed report into the Parquet table at ``path``.
+
+    The table is partitioned by month.  Only months holding a new day or a
+    day whose values changed are rewritten (dynamic partition overwrite):
+    their stored rows minus the changed days, plus the changed rows.  A re-run
+    with the same values writes nothing, and no day is ever stored twice.
+    """
+    columns = report.columns
+    month = F.trunc("day", "month").alias("month")
+    try:
+        existing = spark.read.parquet(path).select(*columns, "month")
+    except Exception:  # first run: nothing stored yet
+        existing = None
+    if existing is None:
+        rewrite = report.select(*columns, month)
+    else:
+        stored_rows = existing.select(*columns)
+        changed = report.join(stored_rows, [report[c].eqNullSafe(stored_rows[c]) for c in columns], "left_anti")
+        touched = changed.select(month).distinct()
+        kept = existing.join(touched, "month", "left_semi").join(changed.select("day"), "day", "left_anti")
+        rewrite = changed.select(*columns, month).unionByName(kept.select(*columns, "month"))
+    rewrite = rewrite.checkpoint(eager=True)  # cut lineage to the stored table before overwriting it
+    if rewrite.take(1):
+        (rewrite.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(path))
+    return spark.read.parquet(path).select(*columns)
+
+
+def upsert_daily_supply_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Merge this run's daily stable supply into the stored history keyed by day."""
+    from ledgerlens.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    report = stable_daily_supply(spark, tables_dir)
+    return merge_by_day(spark, report, path or history_path(spark, tables_dir))
+
+
+CARRIED_FORWARD_SUPPLY_SQL = f"""
+WITH clock AS (SELECT {sql.utc_date('max(evt_block_time)')} AS d FROM token_transfers WHERE contract_address = {sql.STABLE_CONTRACT}),
+days AS (SELECT CAST(t AS DATE) AS day FROM range(DATE '2024-02-01', (SELECT d FROM clock) + 1, INTERVAL 1 DAY) r(t)),
+sol AS (
+  SELECT day, address, token_balance FROM (
+    SELECT *, row_number() OVER (PARTITION BY day, address ORDER BY block_time DESC, token_balance DESC) AS rn
+    FROM balance_snapshots WHERE token_mint_address = {sql.STABLE_MINT} AND token_balance IS NOT NULL
+      AND day >= DATE '2024-02-01'
+  ) WHERE rn = 1
+),
+sol_supply AS (
+  SELECT days.day, sum(s.token_balance) AS s FROM days JOIN (
+    SELECT d.day AS at, x.address, x.token_balance,
+           row_number() OVER (PARTITION BY d.day, x.address ORDER BY x.day DESC) AS rn
+    FROM days d JOIN sol x ON x.day <= d.day
+  ) s ON s.at = days.day AND s.rn = 1 GROUP BY days.day
+),
+ev AS ({sql.contract_events(sql.STABLE_CONTRACT)}),
+legs AS ({sql.legs('ev')}),
+net AS (
+  SELECT d.day, l.address, sum(l.amount) AS n FROM days d JOIN legs l ON {sql.utc_date('l.evt_block_time')} <= d.day
+  GROUP BY 1, 2
+),
+bsc_supply AS (SELECT day, sum(CASE WHEN n > 0 THEN n ELSE 0 END) AS s FROM net GROUP BY day)
+SELECT days.day, coalesce(CAST(sol_supply.s AS DOUBLE), 0) AS solana_supply,
+       coalesce(CAST(bsc_supply.s AS DOUBLE) / 1e18, 0) AS bsc_supply,
+       coalesce(CAST(sol_supply.s AS DOUBLE), 0) + coalesce(CAST(bsc_supply.s AS DOUBLE) / 1e18, 0) AS total_supply
+FROM days LEFT JOIN sol_supply USING (day) LEFT JOIN bsc_supply USING (day)
+"""
+
+UPSERT_DAILY_SUPPLY_HISTORY_SQL = STABLE_DAILY_SUPPLY_SQL
