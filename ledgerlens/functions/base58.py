@@ -8,7 +8,7 @@ Python work is proportional to the number of distinct keys, not events.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 # The Bitcoin/Solana base58 alphabet: digits and letters without 0, O, I and l.
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
@@ -25,7 +25,7 @@ def b58encode(raw: bytes) -> str:
     return "1" * leading + "".join(reversed(digits))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def base58_udf(keys: pd.Series) -> pd.Series:
     return keys.map(lambda k: None if k is None else b58encode(bytes(k)))
 
