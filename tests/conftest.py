@@ -13,7 +13,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "ledgerlens-tests", shuffle_partitions=4)
+    session = build_session("local[4]", "ledgerlens-tests", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
