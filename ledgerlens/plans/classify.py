@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.columns import utc_day
 from ledgerlens.operators.labels import current_labels
@@ -30,7 +30,7 @@ SEED = 7
 FEATURES = [
     "sent", "received", "log_sent", "log_received", "send_share", "out_partners", "in_partners",
     "partner_ratio", "active_days", "events_per_day", "contracts", "log_mean_out", "log_mean_in",
-    "log_max_value", "hour_spread", "mean_gap_hours", "gap_cv", "span_days", "round_share", "self_share",
+    "log_max_value", "hour_spread", "mean_gap_hours", "span_days", "round_share", "self_share",
     "minute_start_share", "log_value_sd", "trailing_zeros",
 ]
 
@@ -48,22 +48,20 @@ def address_features(transfers: DataFrame) -> DataFrame:
     legs = events.select("contract_address", "evt_block_time", value.alias("v"), zeros, F.inline(ends)).where(
         F.col("address") != F.lit(ZERO_ADDRESS))
     sending = F.col("out") == 1
-    ts = F.unix_micros("evt_block_time").cast("double") / F.lit(3.6e9)
-    w = Window.partitionBy("address").orderBy("t")
-    gaps = legs.select("address", ts.alias("t")).withColumn("gap", F.col("t") - F.lag("t").over(w)).groupBy(
-        "address").agg(F.avg("gap").alias("mean_gap_hours"), F.stddev_pop("gap").alias("gap_sd"))
+    hours = F.unix_micros("evt_block_time").cast("double") / F.lit(3.6e9)
     base = legs.groupBy("address").agg(
         F.sum("out").alias("sent"),
         F.sum(F.lit(1) - F.col("out")).alias("received"),
-        F.countDistinct(F.when(F.col("out") == 1, F.col("partner"))).alias("out_partners"),
-        F.countDistinct(F.when(F.col("out") == 0, F.col("partner"))).alias("in_partners"),
-        F.countDistinct(utc_day("evt_block_time")).alias("active_days"),
-        F.countDistinct("contract_address").alias("contracts"),
+        # distinct counts as mergeable sketches: no row expansion and no exact distinct shuffle
+        F.approx_count_distinct(F.when(F.col("out") == 1, F.col("partner")), 0.02).alias("out_partners"),
+        F.approx_count_distinct(F.when(F.col("out") == 0, F.col("partner")), 0.02).alias("in_partners"),
+        F.approx_count_distinct(utc_day("evt_block_time"), 0.02).alias("active_days"),
+        F.approx_count_distinct("contract_address", 0.02).alias("contracts"),
         F.avg(F.when(F.col("out") == 1, F.log1p("v"))).alias("log_mean_out"),
         F.avg(F.when(F.col("out") == 0, F.log1p("v"))).alias("log_mean_in"),
         F.max(F.log1p("v")).alias("log_max_value"),
         F.stddev_pop(F.hour("evt_block_time")).alias("hour_spread"),
-        ((F.max("evt_block_time").cast("double") - F.min("evt_block_time").cast("double")) / 86400.0).alias("span_days"),
+        (F.max(hours) - F.min(hours)).alias("span_hours"),
         F.avg((F.pmod(F.col("v"), F.lit(1e18)) == 0).cast("double")).alias("round_share"),
         F.avg((F.col("address") == F.col("partner")).cast("double")).alias("self_share"),
         # scheduled senders fire at the top of a minute
@@ -72,14 +70,16 @@ def address_features(transfers: DataFrame) -> DataFrame:
         F.avg(F.when(sending, F.col("zeros"))).alias("trailing_zeros"),
     )
     n = F.col("sent") + F.col("received")
-    feats = base.join(gaps, "address", "left").select(
+    feats = base.select(
         F.lower(F.concat(F.lit("0x"), F.hex("address"))).alias("address"),
         "sent", "received", F.log1p("sent").alias("log_sent"), F.log1p("received").alias("log_received"),
         (F.col("sent") / n).alias("send_share"), "out_partners", "in_partners",
         ((F.col("out_partners") + F.col("in_partners")) / n).alias("partner_ratio"), "active_days",
         (n / F.col("active_days")).alias("events_per_day"), "contracts", "log_mean_out", "log_mean_in",
-        "log_max_value", "hour_spread", "mean_gap_hours",
-        (F.col("gap_sd") / F.col("mean_gap_hours")).alias("gap_cv"), "span_days", "round_share", "self_share",
+        "log_max_value", "hour_spread",
+        # the mean gap between consecutive events is the span over the number of gaps
+        F.try_divide(F.col("span_hours"), n - F.lit(1)).alias("mean_gap_hours"),
+        (F.col("span_hours") / F.lit(24.0)).alias("span_days"), "round_share", "self_share",
         "minute_start_share", "log_value_sd", "trailing_zeros",
     )
     return feats.fillna(0.0, subset=FEATURES)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 # Symbols and roles of the tokens the reports follow.
 STABLE = ("STBL", "stable")
@@ -45,14 +45,25 @@ def hex_to_bytes(text: str) -> bytes:
     return bytes.fromhex(body)
 
 
+_COLLECTED: dict[int, tuple[DataFrame, list]] = {}
+
+
 def _rows(registry: DataFrame, condition) -> list:
-    # Bounded: the registry holds one row per token, program or account.
-    return registry.where(condition).select("chain", "symbol", "role", "address", "decimals", "start_date").collect()
+    """Registry rows matching a Python predicate.
+
+    The registry holds one row per token, program or account, so it is
+    collected once per DataFrame and filtered on the driver.
+    """
+    key = id(registry)
+    if key not in _COLLECTED or _COLLECTED[key][0] is not registry:
+        rows = registry.select("chain", "symbol", "role", "address", "decimals", "start_date").collect()
+        _COLLECTED[key] = (registry, rows)
+    return [r for r in _COLLECTED[key][1] if condition(r)]
 
 
 def token(registry: DataFrame, symbol: str, role: str) -> Token:
     """Resolve a token's Solana mint and BSC contract from the registry."""
-    rows = _rows(registry, (F.col("symbol") == symbol) & (F.col("role") == role))
+    rows = _rows(registry, lambda r: r["symbol"] == symbol and r["role"] == role)
     by_chain = {r["chain"]: r for r in rows}
     sol, bsc = by_chain.get("solana"), by_chain.get("bsc")
     return Token(
@@ -75,13 +86,13 @@ def staked_token(registry: DataFrame) -> Token:
 
 def bsc_contracts(registry: DataFrame, roles: tuple[str, ...] = ("stable", "staked")) -> list[tuple[bytes, int | None]]:
     """(contract bytes, decimals) of the BSC tokens with the given roles."""
-    rows = _rows(registry, (F.col("chain") == "bsc") & F.col("role").isin(*roles))
+    rows = _rows(registry, lambda r: r["chain"] == "bsc" and r["role"] in roles)
     return [(hex_to_bytes(r["address"]), r["decimals"]) for r in rows]
 
 
 def pool_program(registry: DataFrame) -> str:
     """Address of the liquidity pool's Solana program."""
-    rows = _rows(registry, F.col("role") == "pool_program")
+    rows = _rows(registry, lambda r: r["role"] == "pool_program")
     if not rows:
         raise ValueError("the registry has no pool_program row")
     return rows[0]["address"]
@@ -95,7 +106,7 @@ class StakingAccounts:
 
 def staking_accounts(registry: DataFrame, symbol: str = "STBL") -> StakingAccounts:
     """The staking pool's account on each chain."""
-    rows = _rows(registry, (F.col("role") == "staking_account") & (F.col("symbol") == symbol))
+    rows = _rows(registry, lambda r: r["role"] == "staking_account" and r["symbol"] == symbol)
     by_chain = {r["chain"]: r["address"] for r in rows}
     bsc = by_chain.get("bsc")
     return StakingAccounts(solana=by_chain.get("solana"), bsc=hex_to_bytes(bsc) if bsc else None)
