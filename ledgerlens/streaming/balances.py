@@ -1,8 +1,12 @@
 """A per-contract, per-address BSC balance table kept current from arriving transfers.
 
 Each micro-batch of newly delivered transfers is deduplicated against every
-event seen before (Spark's streaming deduplication state, checkpointed), folded
-to one delta row per (contract, address) and added to the stored table.  The
+event seen before, folded to one delta row per (contract, address) and added
+to the stored table.  Deduplication is a streaming aggregation on the event
+key (checkpointed state): it keeps the earliest copy by ``ingested_at`` (ties
+broken by block time and the other columns, as in the batch reports) and the
+timestamps of the first and the latest batch that delivered the key, so an
+event is counted in the batch that first delivered it and never again.  The
 stored table is versioned per batch with a commit log, so a batch replayed
 after a restart is applied once; the result equals a recomputation over the
 whole input whatever the batch sizes, stops and restarts.
@@ -13,11 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.columns import hex_address
+from ledgerlens.operators.ledger import EVENT_KEY
 from ledgerlens.sources.loaders import MAX_RAW_VALUE
 from ledgerlens.streaming.state import KeyedTable, state_dir, stream_table
 
 KEYS = ["contract_address", "address"]
 COLUMNS = ["contract_address", "address", "balance", "events", "last_block_time"]
+# order in which copies of one event compete: the earliest delivery wins
+COPY_ORDER = ["ingested_at", "evt_block_time", "contract_address", "from", "to", "value"]
 SCHEMA = "contract_address string, address string, balance decimal(38,0), events long, last_block_time timestamp"
 
 
@@ -51,13 +58,17 @@ def add_deltas(old: DataFrame | None, delta: DataFrame) -> DataFrame:
 def maintain_balances(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Run the incremental merge of a transfer stream into the table under ``root``."""
     valid = source.where(F.col("value").isNotNull() & (F.col("value") < F.lit(MAX_RAW_VALUE)))
-    unique = valid.dropDuplicates(["evt_tx_hash", "evt_index"])
+    # current_timestamp() is the micro-batch's timestamp, kept in the offset log so a replay sees the same value
+    seen = valid.withColumn("batch_time", F.current_timestamp()).groupBy(*EVENT_KEY).agg(
+        F.min(F.struct(*COPY_ORDER)).alias("copy"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("this_batch"))
     table = KeyedTable(spark, f"{root}/table", COLUMNS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_deltas(batch), batch_id, add_deltas)
+        fresh = batch.where(F.col("first_batch") == F.col("this_batch")).select("copy.*")
+        table.apply(batch_deltas(fresh), batch_id, add_deltas)
 
-    query = (unique.writeStream.outputMode("append").foreachBatch(apply)
+    query = (seen.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return table.read(SCHEMA)
@@ -72,7 +83,8 @@ def incremental_bsc_balances(spark: SparkSession, tables_dir: str, root: str | N
 INCREMENTAL_BSC_BALANCES_SQL = """
 WITH ev AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index ORDER BY ingested_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index
+                              ORDER BY ingested_at, evt_block_time, contract_address, "from", "to", value) AS rn
     FROM token_transfers WHERE value IS NOT NULL AND value < 10000000000000000000000000000000000::DECIMAL(38,0)
   ) WHERE rn = 1
 ),

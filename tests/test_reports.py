@@ -1,9 +1,14 @@
 """Each report against its plain-SQL statement run on DuckDB over the same tables."""
 
+import tempfile
+
 import pytest
 
-from ledgerlens.plans import apr, fees, holders, rewards, staking, supply
-from tests.oracle import assert_same
+from ledgerlens.plans import apr, approx, balances, fees, holders, rewards, staking, supply, trading, transfers
+from ledgerlens.sources import loaders
+from ledgerlens.streaming import balances as stream_balances
+from ledgerlens.streaming import jobs as streams
+from tests.oracle import assert_same, duckdb_rows
 
 # (job, SQL, whether row order is part of the result)
 CASES = [
@@ -22,6 +27,51 @@ CASES = [
     (rewards.latest_rewards, rewards.LATEST_REWARDS_SQL, False),
     (rewards.weekly_reward_history, rewards.WEEKLY_REWARD_HISTORY_SQL, False),
     (rewards.reward_fetch_health, rewards.REWARD_FETCH_HEALTH_SQL, False),
+    (transfers.daily_mint_burn, transfers.DAILY_MINT_BURN_SQL, False),
+    (transfers.daily_transfer_activity, transfers.DAILY_TRANSFER_ACTIVITY_SQL, False),
+    (transfers.address_activity_spans, transfers.ADDRESS_ACTIVITY_SPANS_SQL, False),
+    (transfers.whale_transfers, transfers.WHALE_TRANSFERS_SQL, False),
+    (transfers.daily_transfer_quantiles, transfers.DAILY_TRANSFER_QUANTILES_SQL, False),
+    (transfers.volume_anomalies, transfers.VOLUME_ANOMALIES_SQL, False),
+    (transfers.labelled_flows, transfers.LABELLED_FLOWS_SQL, False),
+    (balances.latest_daily_snapshots, balances.LATEST_DAILY_SNAPSHOTS_SQL, False),
+    (balances.bsc_daily_balances_job, balances.BSC_DAILY_BALANCES_SQL, False),
+    (balances.balances_as_of, balances.BALANCES_AS_OF_SQL, False),
+    (balances.balance_change_history, balances.BALANCE_CHANGE_HISTORY_SQL, False),
+    (balances.filled_daily_balances, balances.FILLED_DAILY_BALANCES_SQL, False),
+    (balances.new_holders_per_day, balances.NEW_HOLDERS_PER_DAY_SQL, False),
+    (balances.holder_balance_distribution, balances.HOLDER_BALANCE_DISTRIBUTION_SQL, False),
+    (balances.holder_concentration, balances.HOLDER_CONCENTRATION_SQL, False),
+    (balances.holder_retention_cohorts, balances.HOLDER_RETENTION_COHORTS_SQL, False),
+    (balances.dormant_holders, balances.DORMANT_HOLDERS_SQL, False),
+    (supply.carried_forward_supply, supply.CARRIED_FORWARD_SUPPLY_SQL, False),
+    (supply.upsert_daily_supply_history, supply.UPSERT_DAILY_SUPPLY_HISTORY_SQL, False),
+    (staking.carried_forward_stake_pool_balance, staking.CARRIED_FORWARD_STAKE_POOL_BALANCE_SQL, False),
+    (staking.staking_ratio, staking.STAKING_RATIO_SQL, False),
+    (trading.daily_trading_volume, trading.DAILY_TRADING_VOLUME_SQL, False),
+    (trading.top_trading_pairs, trading.TOP_TRADING_PAIRS_SQL, False),
+    (trading.daily_price_stability, trading.DAILY_PRICE_STABILITY_SQL, False),
+    (trading.depeg_episodes, trading.DEPEG_EPISODES_SQL, False),
+    (trading.venue_market_share, trading.VENUE_MARKET_SHARE_SQL, False),
+    (trading.daily_active_traders, trading.DAILY_ACTIVE_TRADERS_SQL, False),
+    (fees.malformed_pool_calls, fees.MALFORMED_POOL_CALLS_SQL, False),
+    (fees.daily_liquidity_flows, fees.DAILY_LIQUIDITY_FLOWS_SQL, False),
+    (fees.daily_swap_fees_by_pair, fees.DAILY_SWAP_FEES_BY_PAIR_SQL, False),
+    (fees.position_fee_summary, fees.POSITION_FEE_SUMMARY_SQL, False),
+    (fees.daily_liquidations, fees.DAILY_LIQUIDATIONS_SQL, False),
+    (fees.top_fee_paying_owners, fees.TOP_FEE_PAYING_OWNERS_SQL, False),
+    (fees.fee_reconciliation, fees.FEE_RECONCILIATION_SQL, False),
+    (approx.approx_heavy_counterparties, approx.APPROX_HEAVY_COUNTERPARTIES_SQL, False),
+    (loaders.load_token_transfers, loaders.LOAD_TOKEN_TRANSFERS_SQL, False),
+    (loaders.load_balance_snapshots, loaders.LOAD_BALANCE_SNAPSHOTS_SQL, False),
+    (loaders.load_instruction_calls, loaders.LOAD_INSTRUCTION_CALLS_SQL, False),
+    (stream_balances.incremental_bsc_balances, stream_balances.INCREMENTAL_BSC_BALANCES_SQL, False),
+    (streams.stream_daily_transfer_flows, streams.STREAM_DAILY_TRANSFER_FLOWS_SQL, False),
+    (streams.stream_latest_holder_balances, streams.STREAM_LATEST_HOLDER_BALANCES_SQL, False),
+    (streams.stream_pool_fees, streams.STREAM_POOL_FEES_SQL, False),
+    (streams.stream_large_transfer_alerts, streams.STREAM_LARGE_TRANSFER_ALERTS_SQL, False),
+    (streams.stream_hourly_trade_volume, streams.STREAM_HOURLY_TRADE_VOLUME_SQL, False),
+    (streams.stream_reward_updates, streams.STREAM_REWARD_UPDATES_SQL, False),
 ]
 
 
@@ -29,4 +79,17 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["small_dir", "odd_dir"])
 def test_report_matches_sql(spark, request, dataset, job, query, ordered):
     tables_dir = request.getfixturevalue(dataset)
+    # stored tables and stream state of each run go to a fresh folder
+    spark.conf.set("ledgerlens.output.dir", tempfile.mkdtemp(prefix="ledgerlens-test-out-"))
     assert_same(job(spark, tables_dir), tables_dir, query, ordered=ordered, rel=1e-7)
+
+
+@pytest.mark.parametrize("dataset", ["small_dir", "odd_dir"])
+def test_approx_active_addresses_close_to_exact(spark, request, dataset):
+    tables_dir = request.getfixturevalue(dataset)
+    got = {r[0]: tuple(r[1:]) for r in approx.approx_daily_active_addresses(spark, tables_dir).collect()}
+    _, exact = duckdb_rows(tables_dir, approx.EXACT_DAILY_ACTIVE_ADDRESSES_SQL)
+    assert set(got) == {r[0] for r in exact}
+    for day, *counts in exact:
+        for estimate, n in zip(got[day], counts):
+            assert abs(estimate - n) <= max(2.0, 0.05 * n), (day, got[day], counts)
