@@ -29,3 +29,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def mid_dir():
+    return data_dir("sf0.01")
