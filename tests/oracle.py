@@ -11,12 +11,17 @@ from decimal import Decimal
 import duckdb
 
 
-def duckdb_rows(tables_dir: str, query: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
+def register_views(con, tables_dir: str) -> None:
+    """One DuckDB view per Parquet table of the folder, named like the table, in UTC."""
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+
+
+def duckdb_rows(tables_dir: str, query: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    register_views(con, tables_dir)
     cur = con.execute(query)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
