@@ -39,8 +39,8 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _write(df: DataFrame, path: str, key: list[str]) -> None:
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (df.repartitionByRange(int(parts), "day", *key)
+    # no fixed partition count: AQE sizes the range partitions from the shuffle's statistics
+    (df.repartitionByRange("day", *key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
