@@ -1,15 +1,16 @@
 """A per-contract, per-address BSC balance table kept current from arriving transfers.
 
 Each micro-batch of newly delivered transfers is deduplicated against every
-event seen before, folded to one delta row per (contract, address) and added
-to the stored table.  Deduplication is a streaming aggregation on the event
-key (checkpointed state): it keeps the earliest copy by ``ingested_at`` (ties
-broken by block time and the other columns, as in the batch reports) and the
-timestamps of the first and the latest batch that delivered the key, so an
-event is counted in the batch that first delivered it and never again.  The
-stored table is versioned per batch with a commit log, so a batch replayed
-after a restart is applied once; the result equals a recomputation over the
-whole input whatever the batch sizes, stops and restarts.
+event seen before, folded to one delta row per (contract, address) and stored
+as that batch's delta; reading the table adds the deltas up.  Deduplication
+is a streaming aggregation on the event key (checkpointed state): it keeps
+the earliest copy by ``ingested_at`` (ties broken by block time and the other
+columns, as in the batch reports) and the timestamps of the first and the
+latest batch that delivered the key, so an event is counted in the batch that
+first delivered it and never again.  The stored table keeps a commit log, so
+a batch replayed after a restart is applied once; the result equals a
+recomputation over the whole input whatever the batch sizes, stops and
+restarts.
 """
 
 from __future__ import annotations
@@ -42,17 +43,11 @@ def batch_deltas(events: DataFrame) -> DataFrame:
         "balance", "events", "last_block_time")
 
 
-def add_deltas(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Stored rows plus a batch's deltas, by (contract, address)."""
-    if old is None:
-        return delta
-    o, d = old.alias("o"), delta.alias("d")
-    return o.join(d, KEYS, "full").select(
-        *KEYS,
-        (F.coalesce("o.balance", F.lit(0)) + F.coalesce("d.balance", F.lit(0))).cast("decimal(38,0)").alias("balance"),
-        (F.coalesce("o.events", F.lit(0)) + F.coalesce("d.events", F.lit(0))).alias("events"),
-        F.greatest("o.last_block_time", "d.last_block_time").alias("last_block_time"),
-    )
+def sum_deltas(rows: DataFrame) -> DataFrame:
+    """Stored rows and batch deltas added up per (contract, address)."""
+    return rows.groupBy(*KEYS).agg(
+        F.sum("balance").cast("decimal(38,0)").alias("balance"), F.sum("events").alias("events"),
+        F.max("last_block_time").alias("last_block_time"))
 
 
 def maintain_balances(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
@@ -62,11 +57,11 @@ def maintain_balances(spark: SparkSession, source: DataFrame, root: str) -> Data
     seen = valid.withColumn("batch_time", F.current_timestamp()).groupBy(*EVENT_KEY).agg(
         F.min(F.struct(*COPY_ORDER)).alias("copy"),
         F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("this_batch"))
-    table = KeyedTable(spark, f"{root}/table", COLUMNS)
+    table = KeyedTable(spark, f"{root}/table", COLUMNS, sum_deltas)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(F.col("first_batch") == F.col("this_batch")).select("copy.*")
-        table.apply(batch_deltas(fresh), batch_id, add_deltas)
+        table.apply(batch_deltas(fresh), batch_id)
 
     query = (seen.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
