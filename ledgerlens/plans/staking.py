@@ -54,6 +54,42 @@ def stake_pool_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stake_pool_report(t.snapshots, t.transfers, stable_token(t.registry), staking_accounts(t.registry))
 
 
+def pool_turnover(transfers: DataFrame, tok: Token, account: bytes) -> DataFrame:
+    """Per day: stable tokens deposited into and withdrawn from one BSC staking account.
+
+    Each event counts once (its earliest delivered copy); a transfer from the
+    account to itself moves nothing and is left out.  Amounts are summed as
+    exact raw integers and scaled to tokens at the end.  Only the account's
+    own events are shuffled, so the work follows the account's activity.
+    """
+    acct = F.lit(account)
+    touching = contract_transfers(transfers, tok.contract).where((F.col("from") == acct) | (F.col("to") == acct))
+    moves = unique_events(touching).where(F.col("from") != F.col("to"))
+    inflow = F.col("to") == acct
+    scale = F.lit(float(10 ** (tok.decimals or 0)))
+
+    def tokens(raw: str) -> F.Column:
+        return F.coalesce(F.col(raw), F.lit(0)).cast("double") / scale
+
+    daily = moves.groupBy(utc_day("evt_block_time").alias("day")).agg(
+        F.sum(F.when(inflow, F.col("value"))).alias("raw_in"),
+        F.sum(F.when(~inflow, F.col("value"))).alias("raw_out"),
+        F.sum(inflow.cast("long")).alias("deposit_count"),
+        F.sum((~inflow).cast("long")).alias("withdrawal_count"),
+    )
+    return daily.select(
+        "day", tokens("raw_in").alias("deposits"), tokens("raw_out").alias("withdrawals"), "deposit_count",
+        "withdrawal_count",
+        ((F.coalesce("raw_in", F.lit(0)) - F.coalesce("raw_out", F.lit(0))).cast("double") / scale).alias("net_flow"),
+    ).orderBy(F.desc("day"))
+
+
+def stake_pool_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily deposits to and withdrawals from the BSC staking account, in stable tokens."""
+    t = Tables(spark, tables_dir)
+    return pool_turnover(t.transfers, stable_token(t.registry), staking_accounts(t.registry).bsc)
+
+
 SOL_STAKING_ACCOUNT = (
     "(SELECT address FROM token_registry WHERE role = 'staking_account' AND symbol = 'STBL' AND chain = 'solana')"
 )
@@ -209,3 +245,26 @@ FROM s LEFT JOIN p USING (day)
 
 
 STAKING_RATIO_SQL = _staking_ratio_sql()
+
+STAKE_POOL_TURNOVER_SQL = f"""
+WITH ev AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index
+                                 ORDER BY ingested_at, evt_block_time, contract_address, "from", "to", value) AS copy_no
+    FROM token_transfers
+    WHERE contract_address = {sql.STABLE_CONTRACT}
+      AND ("from" = {BSC_STAKING_ACCOUNT} OR "to" = {BSC_STAKING_ACCOUNT})
+  ) WHERE copy_no = 1 AND "from" <> "to"
+),
+daily AS (
+  SELECT {sql.utc_date('evt_block_time')} AS day,
+         coalesce(sum(value) FILTER (WHERE "to" = {BSC_STAKING_ACCOUNT}), 0) AS raw_in,
+         coalesce(sum(value) FILTER (WHERE "from" = {BSC_STAKING_ACCOUNT}), 0) AS raw_out,
+         count(*) FILTER (WHERE "to" = {BSC_STAKING_ACCOUNT}) AS deposit_count,
+         count(*) FILTER (WHERE "from" = {BSC_STAKING_ACCOUNT}) AS withdrawal_count
+  FROM ev GROUP BY 1
+)
+SELECT day, CAST(raw_in AS DOUBLE) / 1e18 AS deposits, CAST(raw_out AS DOUBLE) / 1e18 AS withdrawals,
+       deposit_count, withdrawal_count, CAST(raw_in - raw_out AS DOUBLE) / 1e18 AS net_flow
+FROM daily ORDER BY day DESC
+"""

@@ -54,6 +54,7 @@ CASES = [
     (trading.depeg_episodes, trading.DEPEG_EPISODES_SQL, False),
     (trading.venue_market_share, trading.VENUE_MARKET_SHARE_SQL, False),
     (trading.daily_active_traders, trading.DAILY_ACTIVE_TRADERS_SQL, False),
+    (staking.stake_pool_turnover, staking.STAKE_POOL_TURNOVER_SQL, True),
     (fees.malformed_pool_calls, fees.MALFORMED_POOL_CALLS_SQL, False),
     (fees.daily_liquidity_flows, fees.DAILY_LIQUIDITY_FLOWS_SQL, False),
     (fees.daily_swap_fees_by_pair, fees.DAILY_SWAP_FEES_BY_PAIR_SQL, False),
