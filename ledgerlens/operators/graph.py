@@ -69,14 +69,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             seen = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
                 "a").agg(F.min("nl").alias("cand"))
             step = labels.join(seen.withColumnRenamed("a", "node"), "node", "left").select(
-                "node", F.least("label", F.coalesce("cand", "label")).alias("label"))
+                "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
             jumped = step.alias("s").join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")),
                                           F.col("s.label") == F.col("l"), "left").select(
-                "node", F.least("label", F.coalesce("ll", "label")).alias("label"))
+                "node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
             jumped = _materialize(jumped)
-            changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-                F.col("label") != F.col("old")).limit(1).count()
-            labels = jumped
+            # each row carries its previous label, so convergence is read off the checkpoint without a join
+            changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+            labels = jumped.select("node", "label")
             if changed == 0:
                 break
     return labels.withColumnRenamed("label", "component")
