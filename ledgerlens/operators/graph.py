@@ -1,124 +1,84 @@
-"""Graph algorithms over transfer edges, as iterated DataFrame joins.
+"""Graph algorithms over edge tables, as iterated DataFrame joins.
 
 Every iteration is a join of an edge table with a per-node table followed by
-a grouped aggregate.  The edge table does not change between iterations, so
-it is written once as a table bucketed and sorted by its join key in the
-session's checkpoint folder: each iteration then shuffles only the per-node
-table (one row per node) and reads the edges in place, instead of shuffling
-every edge again.  Per-node results are checkpointed every iteration, so
-lineage stays short and a lost executor only recomputes the current step.
-Joins on a hub node (an address present on a large share of edges) are split
-by AQE's skew-join handling, and aggregates fold each hub's contributions
-map-side before the shuffle.
+a grouped aggregate.  The edge table is written once and read in place by
+each iteration.  Both sides of the join go through an ordinary shuffle, so
+adaptive execution can split the partition of a hub (an address on a large
+share of all edges) over several tasks, and aggregates fold each hub's
+contributions before the shuffle.  Per-node results are checkpointed every
+iteration, so lineage stays short and a lost executor only recomputes the
+current step.  Loops end when the result has converged, never at a count.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.session import checkpoint_dir
 
 
-@contextmanager
-def bucketed_by(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
-    """``df`` written once as a table bucketed and sorted by ``key``, read back for the block.
-
-    The bucket count is the session's shuffle partition count, so a join on
-    ``key`` with a per-node table shuffles only the per-node side.  The files
-    live in the shared checkpoint folder; the catalog entry is dropped when the
-    block ends (the files stay with the other checkpoint files).
-    """
-    spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tag = uuid.uuid4().hex[:12]
-    table = f"ledgerlens_{name}_{tag}"
-    path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-graph/{name}-{tag}"
-    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-     .option("path", path).format("parquet").saveAsTable(table))
-    try:
-        yield spark.table(table)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write one iteration's per-node table to the checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: each node's component, named by its smallest node id.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and stay inside the component, so the fixed
-    point is the component minimum; jumping makes long paths converge in
-    logarithmically many rounds.
+    label.  Labels only decrease and stay inside the component, so the loop
+    ends, and its fixed point is the component minimum; jumping makes long
+    paths converge in logarithmically many rounds.
     """
     checkpoint_dir(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    undirected = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    with bucketed_by(undirected, "b", "neighbours") as both:
-        labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-        labels = labels.checkpoint(eager=True)
-        for _ in range(max_iterations):
-            seen = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
-                "a").agg(F.min("nl").alias("cand"))
-            step = labels.join(seen.withColumnRenamed("a", "node"), "node", "left").select(
-                "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
-            jumped = step.alias("s").join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")),
-                                          F.col("s.label") == F.col("l"), "left").select(
-                "node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-            jumped = _materialize(jumped)
-            # each row carries its previous label, so convergence is read off the checkpoint without a join
-            changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-            labels = jumped.select("node", "label")
-            if changed == 0:
-                break
-    return labels.withColumnRenamed("label", "component")
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
+        F.col("a").alias("node"), F.least("a", "b").alias("label")).checkpoint()
+    while True:
+        seen = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
+            F.col("a").alias("node")).agg(F.min("nl").alias("cand"))
+        step = labels.join(seen, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "cand").alias("label"))
+        heads = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
+        # each row carries its previous label, so convergence is read off the checkpoint without a join
+        jumped = step.join(heads, "label").select("node", "old", F.least("label", "ll").alias("label")).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85,
-             tolerance: float = 1e-9, max_iterations: int = 300) -> DataFrame:
+             tolerance: float = 1e-9) -> DataFrame:
     """``node, pagerank`` by power iteration until the largest relative change is below ``tolerance``.
 
     A node passes ``damping`` of its score to its successors in proportion
     to edge weight; nodes without successors spread theirs evenly over all
     nodes; every node also gets ``(1 - damping) / N``.  Scores sum to 1.
+    Each round shrinks the distance to the fixed point by ``damping``, so the
+    loop ends for any tolerance above the precision of a double.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    shares = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    links = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("r"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    with bucketed_by(shares, "src", "links") as links:
-        for _ in range(max_iterations):
-            contrib = links.join(ranks.select(F.col("node").alias("src"), "r"), "src").groupBy("dst").agg(
-                F.sum(F.col("p") * F.col("r")).alias("c"))
-            new = ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", "has_out", F.col("r").alias("old"),
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r"))
-            new = _materialize(new)
-            stats = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("delta"),
-                            F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling")).first()
-            ranks = new.select("node", "has_out", "r")
-            dangling = stats["dangling"] or 0.0
-            if stats["delta"] is not None and stats["delta"] < tolerance:
-                break
-    return ranks.select("node", F.col("r").alias("pagerank"))
+    while True:
+        contrib = links.join(ranks.select(F.col("node").alias("src"), "r"), "src").groupBy(
+            F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("r")).alias("c"))
+        new = ranks.join(contrib, "node", "left").select(
+            "node", "has_out", F.col("r").alias("old"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r")).checkpoint()
+        stats = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("delta"),
+                        F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling")).first()
+        ranks = new.select("node", "has_out", "r")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < max(tolerance, 1e-14):
+            return ranks.select("node", F.col("r").alias("pagerank"))
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame, max_hops: int, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -128,16 +88,14 @@ def shortest_hops(edges: DataFrame, sources: DataFrame, max_hops: int, src: str
     nodes not reached before.
     """
     checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
-    reached = sources.select(F.col("node")).distinct().withColumn("hops", F.lit(0)).checkpoint(eager=True)
+    links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().checkpoint()
+    reached = sources.select(F.col("node")).distinct().withColumn("hops", F.lit(0)).checkpoint()
     frontier = reached.select("node")
-    with bucketed_by(pairs, "src", "reach") as links:
-        for h in range(1, max_hops + 1):
-            nxt = (links.join(frontier.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"))
-                   .distinct().join(reached, "node", "left_anti"))
-            nxt = nxt.checkpoint(eager=True)
-            if nxt.limit(1).count() == 0:
-                break
-            reached = reached.unionByName(nxt.withColumn("hops", F.lit(h))).checkpoint(eager=True)
-            frontier = nxt
+    for h in range(1, max_hops + 1):
+        found = (links.join(frontier.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"))
+                 .distinct().join(reached, "node", "left_anti")).checkpoint()
+        if found.isEmpty():
+            break
+        reached = reached.unionByName(found.withColumn("hops", F.lit(h))).checkpoint()
+        frontier = found
     return reached

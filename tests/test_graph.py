@@ -5,6 +5,7 @@ from datetime import timezone
 import duckdb
 import pytest
 
+from ledgerlens.operators.graph import connected_components
 from ledgerlens.plans import network
 from tests import graph_reference as ref
 
@@ -55,22 +56,10 @@ def _naive_utc(t):
     return t.astimezone(timezone.utc).replace(tzinfo=None)
 
 
-def test_bucketed_edges_keep_every_row_and_leave_no_table(spark, capsys):
-    from ledgerlens.operators.graph import bucketed_by
-
-    rows = [("a", "b", 1.0), ("a", "c", 2.0), ("b", "c", 3.0), ("c", "a", 4.0), ("a", "b", 1.0), (None, "d", 5.0)]
-    edges = spark.createDataFrame(rows, "src string, dst string, w double")
-    before = {t.name for t in spark.catalog.listTables()}
-    with bucketed_by(edges, "src", "edges_test") as stored:
-        assert sorted(stored.collect(), key=str) == sorted(edges.collect(), key=str)
-        # a table this small would be broadcast; turn that off to see the plan a large edge table gets
-        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        try:
-            capsys.readouterr()
-            stored.join(edges.select("src").distinct(), "src").explain()
-            plan = capsys.readouterr().out
-        finally:
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-        assert "Bucketed: true" in plan
-    assert {t.name for t in spark.catalog.listTables()} == before
+def test_hub_and_long_path_form_one_component(spark):
+    hub = [("hub", f"leaf{i:04d}") for i in range(500)]
+    path = [(f"leaf{i:04d}", f"tail{i:04d}") for i in range(3)] + [(f"tail{i:04d}", f"tail{i + 1:04d}") for i in range(2, 40)]
+    edges = spark.createDataFrame(hub + path + [("x", "y"), ("y", "x")], "src string, dst string")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert {v for k, v in got.items() if k not in ("x", "y")} == {"hub"}
+    assert got["x"] == got["y"] == "x"
