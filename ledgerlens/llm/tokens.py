@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-KEPT_WORDS = 400_000  # encoded words that a Python worker remembers, about 200 bytes each
+KEPT_WORDS = 600_000  # encoded words that a Python worker remembers, about 300 bytes each
+PUNCTUATION = ".,;:!?%&$#*|"
 
 
 def default_tokenizer() -> str:
@@ -20,10 +21,11 @@ def default_tokenizer() -> str:
 class WordTokenizer:
     """Encodes texts word by word and remembers each word's ids.
 
-    Byte-level BPE never merges over the start of a space that a visible
-    character follows, so a text's ids are those of its words, each with the
-    space before it.  A text with a run of spaces, or another white space
-    after a space, is encoded whole.
+    Byte-level BPE first cuts a text before every space or line break that a
+    visible character follows, and never merges over a cut, so a text's ids
+    are those of its words, each with the space or break before it.  Likewise
+    punctuation at the end of a word is apart from its letters.  Texts with
+    runs of white space are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -34,6 +36,8 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes | None] = {}
+        self.stems: dict[str, bytes] = {}
+        self.ends: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -41,23 +45,53 @@ class WordTokenizer:
         ends = np.cumsum([0, *map(len, ids)]) * self.dtype.itemsize
         return [flat[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``; None for those that can't stand alone."""
+        cut = []
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem[-1:].isalpha():
+                cut.append((word, stem, word[len(stem):]))
+            elif not word or word.isspace() or word[:1] != "\n" and word[:1].isspace() or word[1:2].isspace():
+                self.words[word] = None
+            else:
+                cut.append((word, word, ""))
+        stems = list({c[1] for c in cut} - self.stems.keys())
+        self.stems.update(zip(stems, self._encode([s if s[0] == "\n" else " " + s for s in stems])))
+        ends = list({c[2] for c in cut} - self.ends.keys())
+        self.ends.update(zip(ends, self._encode(ends)))
+        self.words.update((w, self.stems[s] + self.ends[e]) for w, s, e in cut)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as unsigned little-endian integers of ``dtype``."""
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        parts = [t.split(" ") for t in texts]
-        new = list(set().union(*parts) - self.words.keys())
-        plain = [w for w in new if w and not w[0].isspace()]
-        self.words.update(dict.fromkeys(new))
-        self.words.update(zip(plain, self._encode([" " + w for w in plain])))
+            self.stems.clear()
+        parts = [t.replace("\n", " \n").split(" ") for t in texts]
+        self._learn(list(set().union(*parts) - self.words.keys()))
         firsts = self._encode([p[0] for p in parts])
         out = []
         for text, first, words in zip(texts, firsts, parts):
-            ids = list(map(self.words.__getitem__, words))
+            ids = list(map(self.words.get, words))
             ids[0] = first
-            out.append(self._encode([text])[0] if None in ids else b"".join(ids))
+            try:
+                out.append(b"".join(ids))
+            except TypeError:  # a word that can't stand alone
+                out += self._encode([text])
         return out
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` in steps of about a million characters, so that the words of few texts are held at a time."""
+        out: list[bytes] = []
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size > 1 << 20:
+                out += self.encode(held)
+                held, size = [], 0
+        return out + self.encode(held)
+
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -73,7 +107,7 @@ def token_ids(text: Column, end_id: int, tokenizer: str) -> Column:
         if encoder.dtype.itemsize != 2:
             raise ValueError("the tokenizer has more ids than 16 bits can hold")
         end = np.array([end_id], encoder.dtype).tobytes()
-        return pd.Series([ids + end for ids in encoder.encode(texts.fillna("").tolist())], dtype=object)
+        return pd.Series([ids + end for ids in encoder.encode_all(texts.fillna("").tolist())], dtype=object)
 
     return of(text)
 
