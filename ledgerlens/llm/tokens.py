@@ -56,9 +56,9 @@ class WordTokenizer:
                 self.words[word] = None
             else:
                 cut.append((word, word, ""))
-        stems = list({c[1] for c in cut} - self.stems.keys())
+        stems = [s for s in {c[1] for c in cut} if s not in self.stems]
         self.stems.update(zip(stems, self._encode([s if s[0] == "\n" else " " + s for s in stems])))
-        ends = list({c[2] for c in cut} - self.ends.keys())
+        ends = [e for e in {c[2] for c in cut} if e not in self.ends]
         self.ends.update(zip(ends, self._encode(ends)))
         self.words.update((w, self.stems[s] + self.ends[e]) for w, s, e in cut)
 
@@ -68,7 +68,7 @@ class WordTokenizer:
             self.words.clear()
             self.stems.clear()
         parts = [t.replace("\n", " \n").split(" ") for t in texts]
-        self._learn(list(set().union(*parts) - self.words.keys()))
+        self._learn([w for w in set().union(*parts) if w not in self.words])
         firsts = self._encode([p[0] for p in parts])
         out = []
         for text, first, words in zip(texts, firsts, parts):
