@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.llm.common import read_table
-from ledgerlens.llm.tokens import default_tokenizer, token_ids, wide
+from ledgerlens.llm.tokens import default_tokenizer, wide, word_tokenizer
 from ledgerlens.session import output_dir
 
 END_ID = 2
@@ -70,11 +70,16 @@ def opened(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
 
-def write_records(sequences: DataFrame, folder: str) -> DataFrame:
-    """Write ``doc_id, ids`` (16-bit) to record files, one per partition and in its order; return the index."""
+def write_documents(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+    """Encode ``docs`` (``doc_id, text``), write them in ascending ``doc_id`` order, and return the index.
+
+    Null ids come first, rows that repeat an id follow one another in order of
+    their text, and a null or empty text is the end id alone.  Each partition
+    becomes one file.
+    """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get()
+        task, encoder = TaskContext.get(), word_tokenizer(tokenizer)
         store, root = opened(folder)
         store.create_dir(root, recursive=True)
         name = f"records-{task.partitionId():06d}-{task.taskAttemptId()}"
@@ -82,15 +87,16 @@ def write_records(sequences: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
                 rows = []
-                for doc_id, ids in zip(batch["doc_id"].astype("Int64"), batch["ids"]):
+                for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode_documents(batch["text"], end_id)):
                     record = framed(None if doc_id is pd.NA else int(doc_id), ids)
                     out.write(record)
                     rows.append((task.partitionId(), name, position, doc_id, offset, len(record), len(ids) // 2))
                     offset, position = offset + len(record), position + 1
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")])
 
-    sequences.select("doc_id", "ids").mapInPandas(write, INDEX).write.parquet(f"{folder}/index")
-    return read_index(sequences.sparkSession, folder)
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered.mapInPandas(write, INDEX).write.parquet(f"{folder}/index")
+    return read_index(docs.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,16 +150,6 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["doc_id", "start", "ids"]).astype({"doc_id": "Int64"})
 
 
-def write_documents(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """Encode ``docs`` (``doc_id, text``) and write them in ascending ``doc_id`` order; return the index.
-
-    Null ids come first, rows that repeat an id follow one another in order of
-    their text, and a null or empty text is the end id alone.
-    """
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return write_records(ordered.select("doc_id", token_ids(F.col("text"), end_id, tokenizer).alias("ids")), folder)
-
-
 def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the stored documents as token records, and report from the files what each document's record holds."""
     folder = output_dir(spark, "token-records")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -10,8 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-KEPT_WORDS = 600_000  # encoded words that a Python worker remembers, about 300 bytes each
+KEPT_WORDS = 250_000  # encoded words that a Python worker remembers, about 400 bytes each
 PUNCTUATION = ".,;:!?%&$#*|"
+# Byte-level BPE spells bytes as letters: those without a visible Latin-1 character take the letters from 256 on.
+_HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
+SPACE = BYTE_LETTERS[32]
 
 
 def default_tokenizer() -> str:
@@ -35,6 +40,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.typecode = "H" if self.dtype.itemsize == 2 else "I"
         self.words: dict[str, bytes | None] = {}
         self.stems: dict[str, bytes] = {}
         self.ends: dict[str, bytes] = {}
@@ -57,7 +63,13 @@ class WordTokenizer:
             else:
                 cut.append((word, word, ""))
         stems = [s for s in {c[1] for c in cut} if s not in self.stems]
-        self.stems.update(zip(stems, self._encode([s if s[0] == "\n" else " " + s for s in stems])))
+        mixed = [s for s in stems if not s.isalpha()]
+        self.stems.update(zip(mixed, self._encode([s if s[0] == "\n" else " " + s for s in mixed])))
+        merge, code = self.tokenizer.model.tokenize, self.typecode
+        for stem in stems:
+            if stem.isalpha():  # one run of letters: the merges alone decide
+                spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.stems[stem] = array(code, [t.id for t in merge(SPACE + spelled)]).tobytes()
         ends = [e for e in {c[2] for c in cut} if e not in self.ends]
         self.ends.update(zip(ends, self._encode(ends)))
         self.words.update((w, self.stems[s] + self.ends[e]) for w, s, e in cut)
@@ -93,21 +105,27 @@ class WordTokenizer:
         return out + self.encode(held)
 
 
-@lru_cache(maxsize=2)
+    def encode_documents(self, texts: pd.Series, end_id: int) -> list[bytes]:
+        """Each text's ids and then ``end_id``; a null text is an empty one."""
+        end = np.array([end_id], self.dtype).tobytes()
+        return [ids + end for ids in self.encode_all(texts.fillna("").tolist())]
+
+
+@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+    """The worker's tokenizer, whose ids must fit 16 bits."""
+    tokenizer = WordTokenizer(path)
+    if tokenizer.dtype.itemsize != 2:
+        raise ValueError("the tokenizer has more ids than 16 bits can hold")
+    return tokenizer
 
 
 def token_ids(text: Column, end_id: int, tokenizer: str) -> Column:
-    """Each text's ids and then ``end_id``, as little-endian unsigned 16-bit integers; a null text is an empty one."""
+    """Each text's ids and then ``end_id``, as little-endian unsigned 16-bit integers."""
 
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        encoder = word_tokenizer(tokenizer)
-        if encoder.dtype.itemsize != 2:
-            raise ValueError("the tokenizer has more ids than 16 bits can hold")
-        end = np.array([end_id], encoder.dtype).tobytes()
-        return pd.Series([ids + end for ids in encoder.encode_all(texts.fillna("").tolist())], dtype=object)
+        return pd.Series(word_tokenizer(tokenizer).encode_documents(texts, end_id), dtype=object)
 
     return of(text)
 
