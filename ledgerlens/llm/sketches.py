@@ -99,7 +99,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edited text keeps a document's first half and replaces the rest with
     the beginning of the next document.
     """
-    docs = with_next_text(read_table(spark, tables_dir, "documents"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    docs = with_next_text(read_table(spark, tables_dir, "documents"), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next_text"), F.lit(1), half))

@@ -17,9 +17,11 @@ from ledgerlens.session import output_dir
 SCHEMA = "doc_id long, text string, source string, ids string, start string"  # the last two: columns of the caller's
 
 
+TOKENIZER = Tokenizer.from_file(default_tokenizer())
+
+
 def direct(text, end):
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, end]
 
 
 @settings(max_examples=300, deadline=None)
