@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-KEPT_WORDS = 250_000  # encoded words that a Python worker remembers, about 400 bytes each
+KEPT_WORDS = 600_000  # encoded words that a Python worker remembers, about 400 bytes each
 PUNCTUATION = ".,;:!?%&$#*|"
 # Byte-level BPE spells bytes as letters: those without a visible Latin-1 character take the letters from 256 on.
 _HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
