@@ -1,15 +1,16 @@
 """Reading the ``rewards`` field of a rewards-feed response.
 
-The body is parsed as a variant (strict JSON, JVM side).  The reward is the
-top-level ``rewards`` field when it is a JSON number, or a string whose
-trimmed text is a number; anything else gives NULL.
+The reward is the top-level ``rewards`` field of a valid JSON body when it is
+a number, or a string whose text is one, with white space around it allowed;
+anything else gives NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+# A decimal number as JSON or plain text writes it; no type suffixes, hexadecimals, NaN or infinity.
+NUMBER = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
 def _col(c) -> Column:
@@ -17,17 +18,22 @@ def _col(c) -> Column:
 
 
 def valid_json(body) -> Column:
-    """True when the body parses as JSON."""
-    return F.try_parse_json(_col(body)).isNotNull()
+    """True when the whole body is one JSON value.
+
+    Spark's readers stop after the first value, so the body is read as the
+    elements of a list, alone and before another element: only a single
+    whole value gives one and two.  Variants refuse repeated keys, which JSON
+    allows; the list reader takes them, but also takes single quotes, so it
+    decides alone only where there are none.
+    """
+    text = _col(body)
+    alone, followed = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit("["), text, F.lit(",0]"))
+    whole = (F.json_array_length(alone) == 1) & (F.json_array_length(followed) == 2)
+    strict = F.try_parse_json(text).isNotNull() | ~text.contains("'")
+    return F.when(text.isNotNull(), F.coalesce(whole & strict, F.lit(False))).otherwise(F.lit(False))
 
 
 def reward_value(body) -> Column:
     """The top-level ``rewards`` value as a double, or NULL."""
-    parsed = F.try_parse_json(_col(body))
-    field = F.try_variant_get(parsed, "$.rewards", "variant")
-    kind = F.schema_of_variant(field)
-    as_text = F.try_variant_get(field, "$", "string")
-    return (
-        F.when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(field, "$", "double"))
-        .when(kind == "STRING", F.trim(as_text).try_cast("double"))
-    )
+    text = F.get_json_object(_col(body), "$.rewards")
+    return F.when(valid_json(body) & text.rlike(NUMBER), F.trim(text).try_cast("double"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.functions.clock import as_utc, latest_date, midnight
 from ledgerlens.plans.fees import stored_apr
-from ledgerlens.sinks import stored
+from ledgerlens.plans.supply import history_path, merge_by_day
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import Tables
 
 APR_COLUMNS = ["date", "total_fees", "pool_revenue", "total_value_locked", "daily_apr", "weekly_moving_avg",
@@ -71,17 +72,19 @@ def moving_averages(apr: DataFrame) -> DataFrame:
     return daily.select("date", *cols)
 
 
-def refresh_apr_moving_averages(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Recompute the moving averages and store the APR table with them merged in by date.
+def refresh_apr_moving_averages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Recompute the moving averages and merge them by date into a lasting copy of the APR table.
 
-    Returns the recomputed averages, read back from the stored table.
+    Returns the recomputed averages, read back from the stored table; dates
+    that the input no longer has stay stored.
     """
+    checkpoint_dir(spark)
     apr = Tables(spark, tables_dir).apr
     averages = moving_averages(apr)
     others = stored_apr(apr).select("date", "total_fees", "pool_revenue", "total_value_locked", "daily_apr")
-    merged = others.join(averages, "date", "left").select(*APR_COLUMNS)
-    table = stored(spark, merged, "pool_apr_daily", output_path)
-    return table.select("date", *[f"{name}_moving_avg" for name in WINDOWS])
+    updated = others.join(averages, "date", "left").select(*APR_COLUMNS)
+    table = merge_by_day(spark, updated, path or history_path(spark, tables_dir, "pool_apr_daily"), "date", complete=False)
+    return table.join(averages.select("date"), "date", "left_semi").select("date", *[f"{name}_moving_avg" for name in WINDOWS])
 
 
 def average_drift(apr: DataFrame, tolerance: float = 1e-4) -> DataFrame:

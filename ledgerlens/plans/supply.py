@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-
-from ledgerlens.operators.ledger import bsc_daily_balances, latest_snapshots, mint_snapshots, positive_part
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+from ledgerlens.operators.ledger import (
+    ZERO_ADDRESS,
+    bsc_daily_balances,
+    latest_snapshots,
+    mint_snapshots,
+    positive_part,
+)
 from ledgerlens.plans import sql
+from ledgerlens.sinks import read_if_stored
 from ledgerlens.sources import Tables
 from ledgerlens.sources.registry import Token, stable_token, staked_token
 
@@ -144,44 +151,36 @@ def carried_forward_supply(spark: SparkSession, tables_dir: str, as_of=None) ->
     return carried_supply(t.snapshots, t.transfers, tok, STABLE_START, end)
 
 
-def history_path(spark: SparkSession, tables_dir: str) -> str:
-    """Default location of the stored supply history of one input folder."""
+def history_path(spark: SparkSession, tables_dir: str, name: str = "daily_supply_history") -> str:
+    """Default location of a stored history of one input folder."""
     import hashlib
 
     from ledgerlens.session import checkpoint_dir
 
     base = spark.conf.get("ledgerlens.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/ledgerlens-output"
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/daily_supply_history-{digest}"
+    return f"{base.rstrip('/')}/{name}-{digest}"
 
 
-def merge_by_day(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+def merge_by_day(spark: SparkSession, report: DataFrame, path: str, day: str = "day", complete: bool = True) -> DataFrame:
     """Merge a day-keyed report into the Parquet table at ``path``.
 
-    The table is partitioned by month.  Only months holding a new day or a
-    day whose values changed are rewritten (dynamic partition overwrite):
-    their stored rows minus the changed days, plus the changed rows.  A re-run
-    with the same values writes nothing, and no day is ever stored twice.
+    The report's days are inserted or replaced.  Stored days that it lacks go
+    if the report is ``complete``, and stay otherwise.  A re-run with the same
+    values writes nothing.  The table has one row per calendar day, so a
+    change rewrites it whole.
     """
-    columns = report.columns
-    month = F.trunc("day", "month").alias("month")
-    try:
-        existing = spark.read.parquet(path).select(*columns, "month")
-    except Exception:  # first run: nothing stored yet
-        existing = None
-    if existing is None:
-        rewrite = report.select(*columns, month)
-    else:
-        stored_rows = existing.select(*columns)
-        changed = report.join(stored_rows, [report[c].eqNullSafe(stored_rows[c]) for c in columns], "left_anti")
-        touched = changed.select(month).distinct()
-        kept = existing.join(touched, "month", "left_semi").join(changed.select("day"), "day", "left_anti")
-        rewrite = changed.select(*columns, month).unionByName(kept.select(*columns, "month"))
-    rewrite = rewrite.checkpoint(eager=True)  # cut lineage to the stored table before overwriting it
-    if rewrite.take(1):
-        (rewrite.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(path))
-    return spark.read.parquet(path).select(*columns)
+    existing = read_if_stored(spark, path)
+    merged = report
+    if existing is not None:
+        before = existing.select(*report.columns)
+        if not complete:
+            merged = report.unionByName(before.join(report.select(day), day, "left_anti"))
+        merged = merged.checkpoint()  # read the stored table before it is replaced
+        if merged.exceptAll(before).isEmpty() and before.exceptAll(merged).isEmpty():
+            return before
+    merged.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.parquet(path).select(*report.columns)
 
 
 def upsert_daily_supply_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -224,3 +223,69 @@ FROM days LEFT JOIN sol_supply USING (day) LEFT JOIN bsc_supply USING (day)
 """
 
 UPSERT_DAILY_SUPPLY_HISTORY_SQL = STABLE_DAILY_SUPPLY_SQL
+
+
+def supply_reconciliation(transfers: DataFrame, contract: bytes, start: date, end: date) -> DataFrame:
+    """Per date from ``start`` through ``end``: tokens issued on BSC against tokens held, in raw units.
+
+    Each address adds the changes of its holding and of its overdraft on the
+    days it is active; they are summed per day and accumulated over the dates.
+    """
+    from ledgerlens.operators.series import date_range
+
+    active = bsc_daily_balances(transfers, contract).where(F.col("day") <= F.lit(end))
+    earlier = F.coalesce(F.lag("balance").over(Window.partitionBy("address").orderBy("day")), F.lit(0))
+    zero = F.col("address") == F.lit(ZERO_ADDRESS)
+    amount = "decimal(38,0)"
+
+    def change(part) -> Column:
+        return part(F.col("balance")) - part(earlier)
+
+    daily = active.select(
+        F.greatest("day", F.lit(start)).alias("day"),
+        change(lambda b: F.greatest(b, F.lit(0))).alias("held"),
+        F.when(~zero, change(lambda b: F.greatest(-b, F.lit(0)))).otherwise(0).alias("over"),
+        F.when(zero, change(lambda b: -b)).otherwise(0).alias("made"),
+    ).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("held", "over", "made")])
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per date
+    held, over, made = (F.sum(F.coalesce(c, F.lit(0))).over(running).cast(amount) for c in ("held", "over", "made"))
+    totals = date_range(transfers.sparkSession, start, end).join(daily, "day", "left").select(
+        "day", made.alias("issued"), held.alias("holder_sum"), over.alias("overdrawn"))
+    diff = (F.col("holder_sum") - F.col("issued")).cast(amount)
+    return totals.withColumn("diff", diff).withColumn("disagrees", F.col("diff") != 0)
+
+
+def cross_chain_supply_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Check the daily stable supply held on BSC against what mints and burns say was issued.
+
+    Solana has no mint or burn records, so its side can't be checked.
+    """
+    from ledgerlens.functions.clock import as_utc
+    from ledgerlens.plans.holders import ledger_clock
+
+    t = Tables(spark, tables_dir)
+    tok = stable_token(t.registry)
+    end = as_utc(as_of or ledger_clock(t.transfers, tok)).date()
+    return supply_reconciliation(t.transfers, tok.contract, STABLE_START, end)
+
+
+CROSS_CHAIN_SUPPLY_RECONCILIATION_SQL = f"""
+WITH ev AS ({sql.contract_events(sql.STABLE_CONTRACT)}),
+moves AS (SELECT address, amount, {sql.utc_date('evt_block_time')} AS moved FROM ({sql.legs('ev')})),
+days AS (
+  SELECT CAST(t AS DATE) AS day FROM range(DATE '2024-02-01', (
+    SELECT {sql.utc_date('max(evt_block_time)')} FROM token_transfers WHERE contract_address = {sql.STABLE_CONTRACT}
+  ) + 1, INTERVAL 1 DAY) r(t)
+),
+net AS (SELECT day, address, sum(amount) AS n FROM days JOIN moves ON moved <= day GROUP BY 1, 2),
+sums AS (
+  SELECT day, -sum(n) FILTER (address = unhex(repeat('00', 20))) AS issued, sum(n) FILTER (n > 0) AS holder_sum,
+         -sum(n) FILTER (n < 0 AND address <> unhex(repeat('00', 20))) AS overdrawn
+  FROM net GROUP BY day
+)
+SELECT day, CAST(coalesce(issued, 0) AS DECIMAL(38,0)) AS issued, CAST(coalesce(holder_sum, 0) AS DECIMAL(38,0)) AS holder_sum,
+       CAST(coalesce(overdrawn, 0) AS DECIMAL(38,0)) AS overdrawn,
+       CAST(coalesce(holder_sum, 0) - coalesce(issued, 0) AS DECIMAL(38,0)) AS diff,
+       coalesce(holder_sum, 0) <> coalesce(issued, 0) AS disagrees
+FROM days LEFT JOIN sums USING (day)
+"""

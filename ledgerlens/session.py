@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "ledgerlens", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "ledgerlens", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured the way the library expects.
 
-    UTC session time, AQE with skew-join splitting, and the web UI off.  On a
-    cluster pass the cluster's master and leave the rest to spark-defaults.
+    UTC session time, AQE with skew-join splitting, streaming state on disk, and
+    the web UI off.  On a cluster pass the cluster's master and leave the rest
+    to spark-defaults; its shuffle partition count holds unless one is given.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -64,12 +67,3 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/ledgerlens-output"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

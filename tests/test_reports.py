@@ -45,6 +45,7 @@ CASES = [
     (balances.holder_retention_cohorts, balances.HOLDER_RETENTION_COHORTS_SQL, False),
     (balances.dormant_holders, balances.DORMANT_HOLDERS_SQL, False),
     (supply.carried_forward_supply, supply.CARRIED_FORWARD_SUPPLY_SQL, False),
+    (supply.cross_chain_supply_reconciliation, supply.CROSS_CHAIN_SUPPLY_RECONCILIATION_SQL, False),
     (supply.upsert_daily_supply_history, supply.UPSERT_DAILY_SUPPLY_HISTORY_SQL, False),
     (staking.carried_forward_stake_pool_balance, staking.CARRIED_FORWARD_STAKE_POOL_BALANCE_SQL, False),
     (staking.staking_ratio, staking.STAKING_RATIO_SQL, False),
