@@ -19,7 +19,8 @@ from ledgerlens.llm.common import read_table, stored
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
          ("block", "com/de/"))
 DAMPING = 0.85
-PRECISION = 0.01  # share of all trust that may still be on its way when spreading stops
+PRECISION = 0.05  # share of all trust that may still be on its way when spreading stops
+LINKS_PER_TASK = 1_000_000
 LINK = r"""(?i)href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
 
@@ -58,8 +59,8 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, precisi
     Trust moves from ``src`` to ``dst``, distrust from ``dst`` to ``src``.
     Each step passes on ``damping`` of what arrived in the last one, so after
     enough steps less than ``precision`` of all trust is still on its way.
-    The steps are joins of the links with one small row per host; a host with
-    very many links is split over tasks when the join is skewed.
+    The steps are joins of the links with one small row per host, in as many
+    tasks as the links need.
     """
     both = links.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "n"),
@@ -68,13 +69,15 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, precisi
     out = both.groupBy("kind", "host").agg(F.sum("n").alias("all"))
     shares = stored(both.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")),
                     "host-links")
+    parts = 1 + shares.count() // LINKS_PER_TASK
+    shares = shares.coalesce(parts)
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("all"))
     moving = stored(seeds.join(totals, "kind").select(
-        "kind", "host", (F.col("weight") / F.col("all") * (1 - damping)).alias("score")), "host-seeds")
+        "kind", "host", (F.col("weight") / F.col("all") * (1 - damping)).alias("score")).coalesce(parts), "host-seeds")
     reached = moving
     for step in range(1, math.ceil(math.log(precision) / math.log(damping)) + 1):
         moving = shares.join(moving, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(
-            (F.sum(F.col("share") * F.col("score")) * damping).alias("score"))
+            (F.sum(F.col("share") * F.col("score")) * damping).alias("score")).coalesce(parts)
         if step % 5 == 0:
             moving = stored(moving, "host-scores")
             if moving.isEmpty():
