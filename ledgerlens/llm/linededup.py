@@ -1,11 +1,12 @@
 """Removal of passages that a document shares with an earlier one, by aligning the two line by line.
 
 Documents are paired through shared lines.  A rare line, held by a handful of
-documents, pairs each of them with all earlier ones; a more frequent line
-pairs each holder with the earliest one only, so it costs one pair per
-document however many hold it.  Each pair is aligned with patience diff, and
-the aligned blocks are deleted from the later document.  The earliest holder
-of a line never loses it, so no text vanishes from the corpus.
+documents, pairs each of them with all earlier ones.  A passage of frequent
+lines only pairs each holder with the earliest document that has those lines
+in a row, so it costs one pair per document however many hold it.  Each pair
+is aligned with patience diff, and the aligned blocks are deleted from the
+later document.  The earliest holder of a passage never loses it, so no text
+vanishes from the corpus.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm.common import read_table, stored
@@ -78,6 +81,27 @@ def common_blocks(later: list[Line], earlier: list[Line], min_words: int) -> lis
     return [p for block in blocks if sum(w for *_, w in block) >= min_words for p, *_ in block]
 
 
+def run_hashes(lines: list[Line], min_words: int) -> list[int]:
+    """For each line that is not blank, a hash of the shortest unbroken run from it with ``min_words`` words.
+
+    Two documents with a common block of so many words have a run in common.
+    """
+    out, end, words = [], 0, 0
+    for start, (_, _, count) in enumerate(lines):
+        while end < len(lines) and words < min_words and (end == start or lines[end][0] == lines[end - 1][0] + 1):
+            words += lines[end][2]
+            end += 1
+        if count and words >= min_words:
+            run = np.array([x[1] for x in lines[start:end]], np.int64)
+            out.append(int(np.uint64(xxhash.xxh64_intdigest(run.tobytes())).astype(np.int64)))
+        words -= count
+    return out
+
+
+def _rows(lines) -> list[Line]:
+    return [(x["position"], x["hash"], x["words"]) for x in lines]
+
+
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
@@ -93,26 +117,32 @@ def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare: int = RARE_H
         (F.trim(line) == "").alias("blank")))).alias("position", "line")).select("doc", "position", "line.*")
     lines = stored(lines, "line-hashes")
     holders = lines.where("not blank").select("hash", "doc").distinct()
-    shared = holders.groupBy("hash").agg(F.count("*").alias("held"), F.min("doc").alias("earliest")).where("held > 1")
+    shared = holders.groupBy("hash").agg(F.count("*").alias("held")).where("held > 1")
     # Blank lines count as shared, so that they do not break a block.
     kept = lines.join(shared, "hash", "left").where("blank or held is not null")
-    line = F.struct("position", "hash", F.when(F.col("blank"), 0).otherwise(F.col("words")).alias("words"))
+    line = F.struct("position", "hash", F.when(F.col("blank"), 0).otherwise(F.col("words")).alias("words"),
+                    (F.col("blank") | (F.col("held") > rare)).alias("frequent"))
     known = stored(kept.groupBy("doc").agg(
         F.sort_array(F.collect_list(line)).alias("lines"),
-        F.collect_set("earliest").alias("earliest"),
         F.collect_set(F.when(F.col("held") <= rare, F.col("hash"))).alias("rare")), "shared-lines")
     by_rare = known.select("doc", F.explode("rare").alias("hash"))
     few = by_rare.groupBy("hash").agg(F.collect_list("doc").alias("docs"))
-    pairs = known.select("doc", F.explode("earliest").alias("other")).unionByName(
+
+    @F.pandas_udf("array<long>")
+    def runs(lines: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(run_hashes(_rows(x), min_words))) for x in lines], dtype=object)
+
+    frequent = known.select("doc", F.filter("lines", lambda x: x["frequent"]).alias("lines")).where(
+        F.exists("lines", lambda x: x["words"] > 0))
+    by_run = stored(frequent.select("doc", F.explode(runs("lines")).alias("run")), "line-runs")
+    earliest = by_run.groupBy("run").agg(F.min("doc").alias("other"))
+    pairs = by_run.join(earliest, "run").select("doc", "other").unionByName(
         few.select(F.explode("docs").alias("doc"), "docs").select("doc", F.explode("docs").alias("other"))
     ).where(F.col("other") < F.col("doc")).distinct()
 
     @F.pandas_udf("array<int>")
     def blocks(later: pd.Series, earlier: pd.Series) -> pd.Series:
-        def rows(lines) -> list[Line]:
-            return [(x["position"], x["hash"], x["words"]) for x in lines]
-
-        return pd.Series([common_blocks(rows(a), rows(b), min_words) for a, b in zip(later, earlier)], dtype=object)
+        return pd.Series([common_blocks(_rows(a), _rows(b), min_words) for a, b in zip(later, earlier)], dtype=object)
 
     both = pairs.join(known.select("doc", F.col("lines").alias("later")), "doc").join(
         known.select(F.col("doc").alias("other"), F.col("lines").alias("earlier")), "other")

@@ -42,6 +42,15 @@ def test_passages_go_from_later_documents_only(spark):
     assert got == want
 
 
+def test_passage_of_frequent_lines_goes_though_others_hold_each_line_first(spark):
+    rng = random.Random(12)
+    a, b = line(rng, 30), line(rng, 30)
+    texts = [f"{line(rng, 9)}\n{part}" for part in (a, b, f"{a}\n{b}") for _ in range(12)]
+    cut = delete_shared_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA))
+    want = {i: t if i <= 24 else t.split("\n")[0] for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in cut.collect()} == want
+
+
 def test_every_line_stays_somewhere(spark):
     rng = random.Random(11)
     lines = [line(rng, rng.randint(1, 40)) for _ in range(60)]
