@@ -1,12 +1,14 @@
 """Base58 text of 32-byte keys (Solana addresses).
 
-Spark has no base58 built-in.  The encoder is a vectorised pandas UDF, and
-callers apply it to the distinct keys only, then join the text back, so the
-Python work is proportional to the number of distinct keys, not events.
+Spark has no base58 built-in.  The encoder is a vectorised pandas UDF that
+remembers recent keys, so a key that many rows share is encoded once per
+worker, and the rows are read only once.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 
 
+@lru_cache(maxsize=100_000)
 def b58encode(raw: bytes) -> str:
     """Base58 text of ``raw``; each leading zero byte becomes a leading '1'."""
     number = int.from_bytes(raw, "big")
@@ -32,6 +35,4 @@ def base58_udf(keys: pd.Series) -> pd.Series:
 
 def with_base58(df: DataFrame, key_col: str, text_col: str) -> DataFrame:
     """Add ``text_col``, the base58 text of binary ``key_col`` (NULL stays NULL)."""
-    keys = df.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-    encoded = keys.select(key_col, base58_udf(F.col(key_col)).alias(text_col))
-    return df.join(encoded, on=key_col, how="left")
+    return df.withColumn(text_col, base58_udf(F.col(key_col)))

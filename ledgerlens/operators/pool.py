@@ -28,8 +28,7 @@ WITHDRAW_TAG = "8dc7b67b9f5ed766"
 DEPOSIT_LENGTH = 136
 WITHDRAW_LENGTH = 120
 CALL_KEY = ["tx_id", "outer_instruction_index", "inner_instruction_index"]
-CALL_COLUMNS = ["block_slot", "block_time", "tx_id", "outer_instruction_index", "inner_instruction_index",
-                "executing_account", "tx_success", "data"]
+CALL_COLUMNS = ["block_slot", "block_time", *CALL_KEY]
 
 
 def program_calls(calls: DataFrame, program: str, successful_only: bool = True) -> DataFrame:
@@ -38,20 +37,11 @@ def program_calls(calls: DataFrame, program: str, successful_only: bool = True)
     return out.where(F.col("tx_success")) if successful_only else out
 
 
-def unique_calls(calls: DataFrame, columns: list[str] = CALL_COLUMNS) -> DataFrame:
-    """Each call ``(tx_id, outer, inner index)`` once; repeats are copies.
-
-    The delivery time is left out so late copies collapse too; NULL inner
-    indexes group together.
-    """
-    return calls.select(*columns).distinct()
-
-
 def _is(kind: str) -> Column:
     return F.col("position_change") == kind
 
 
-def liquidity_events(calls: DataFrame) -> DataFrame:
+def liquidity_events(calls: DataFrame, unique: bool = False) -> DataFrame:
     """Decode deposit and withdrawal calls; other tags are dropped.
 
     Both layouts are decoded in one pass over the calls, choosing offsets by
@@ -60,6 +50,10 @@ def liquidity_events(calls: DataFrame) -> DataFrame:
     post_usd, fee_usd, pool_fee_usd`` and the call's identity columns.
     ``pool_fee_usd`` is the fee as the daily fee report sums it: for deposits
     ``(usd_before - usd_after) / 1e6`` computed on the integers.
+
+    ``unique`` keeps each call once.  Copies are folded after decoding, so the
+    payloads themselves are never shuffled, and without the delivery time, so
+    late copies fold too.
     """
     tag = payload_tag("data")
     kind = F.when(tag == DEPOSIT_TAG, F.lit("deposit")).when(tag == WITHDRAW_TAG, F.lit("withdraw"))
@@ -78,8 +72,10 @@ def liquidity_events(calls: DataFrame) -> DataFrame:
         amount_post.alias("amount_post"),
         pre_usd_raw.alias("pre_usd_raw"),
         post_usd_raw.alias("post_usd_raw"),
-        *[c for c in CALL_COLUMNS if c not in ("data", "executing_account", "tx_success")],
+        *CALL_COLUMNS,
     )
+    if unique:
+        decoded = decoded.distinct()
     pre_usd = F.col("pre_usd_raw") / F.lit(1e6)
     withdraw_post = F.try_divide(pre_usd, F.col("amount_pre").cast("double")) * F.col("amount_post")
     post_usd = F.when(dep, F.col("post_usd_raw") / F.lit(1e6)).when(wd, withdraw_post)
@@ -95,4 +91,4 @@ def liquidity_events(calls: DataFrame) -> DataFrame:
 
 def pool_liquidity_events(calls: DataFrame, program: str) -> DataFrame:
     """Decoded liquidity events of the pool: successful calls, each once."""
-    return liquidity_events(unique_calls(program_calls(calls, program)))
+    return liquidity_events(program_calls(calls, program), unique=True)

@@ -20,7 +20,6 @@ from ledgerlens.operators.pool import (
     WITHDRAW_TAG,
     pool_liquidity_events,
     program_calls,
-    unique_calls,
 )
 from ledgerlens.plans import sql
 from ledgerlens.session import output_dir
@@ -135,9 +134,9 @@ def short_payloads(calls: DataFrame, program: str, successful_only: bool = True)
         .when((kind == "deposit") & (length < DEPOSIT_LENGTH), F.lit("truncated"))
         .when((kind == "withdraw") & (length < WITHDRAW_LENGTH), F.lit("truncated"))
     )
-    calls = unique_calls(program_calls(calls, program, successful_only))
-    return calls.select(*CALL_KEY, "block_time", kind.alias("kind"), length.cast("int").alias("payload_length"),
-                        reason.alias("reason")).where(F.col("reason").isNotNull())
+    short = program_calls(calls, program, successful_only).where(reason.isNotNull())
+    return short.select(*CALL_KEY, "block_time", kind.alias("kind"), length.cast("int").alias("payload_length"),
+                        reason.alias("reason")).distinct()
 
 
 def decode_pool_events(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -160,14 +159,17 @@ def malformed_pool_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fees_by_custody(events: DataFrame) -> DataFrame:
-    return events.groupBy(utc_day("block_time").alias("day"), "custody_key", "position_change").agg(
+    """Daily totals per custody account; only the few result rows get the account's base58 text."""
+    totals = events.groupBy(utc_day("block_time").alias("day"), "custody_bytes", "position_change").agg(
         F.count(F.lit(1)).alias("events"), F.sum("pre_usd").alias("usd_volume"), F.sum("fee_usd").alias("fee_usd"))
+    return with_base58(totals, "custody_bytes", "custody_key").select(
+        "day", "custody_key", "position_change", "events", "usd_volume", "fee_usd")
 
 
 def pool_fees_by_custody(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily deposit and withdrawal counts, USD volume and fees per custody account."""
     t = Tables(spark, tables_dir)
-    return fees_by_custody(decoded_events(t.calls, pool_program(t.registry)))
+    return fees_by_custody(pool_liquidity_events(t.calls, pool_program(t.registry)))
 
 
 def liquidity_flows(events: DataFrame) -> DataFrame:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.functions.columns import hex_address, utc_day, utc_month
 from ledgerlens.operators.labels import attach_label, current_labels
 from ledgerlens.operators.ledger import ZERO_ADDRESS, contract_transfers, unique_events
-from ledgerlens.operators.series import date_range
 from ledgerlens.operators.sketches import approximate_quantiles, exact_quantiles
 from ledgerlens.plans import sql
 from ledgerlens.sources import Tables
@@ -189,20 +186,15 @@ def anomalies(events: DataFrame, decimals: int, window_days: int = 30, threshold
     last event, so the unpartitioned window over it is bounded by the range.
     """
     daily = events.groupBy(utc_day("evt_block_time").alias("day")).agg(F.sum("value").alias("raw"))
-    bounds = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-    if bounds["first"] is None:
-        return daily.select("day", *[F.lit(None).cast(t).alias(c) for c, t in [
-            ("volume", "double"), ("trailing_mean", "double"), ("trailing_std", "double"), ("z", "double"),
-            ("is_anomaly", "boolean")]]).limit(0)
-    days = date_range(events.sparkSession, bounds["first"], bounds["last"])
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = span.select("first", F.explode(F.sequence("first", "last")).alias("day"))
     dense = days.join(F.broadcast(daily), "day", "left").select(
-        "day", F.coalesce(F.col("raw").cast("double") / F.lit(float(10 ** decimals)), F.lit(0.0)).alias("volume"))
+        "first", "day", F.coalesce(F.col("raw").cast("double") / F.lit(float(10 ** decimals)), F.lit(0.0)).alias("volume"))
     w = Window.orderBy("day").rowsBetween(-window_days, -1)
-    stats = dense.select("day", "volume", F.avg("volume").over(w).alias("trailing_mean"),
+    stats = dense.select("first", "day", "volume", F.avg("volume").over(w).alias("trailing_mean"),
                          F.stddev_pop("volume").over(w).alias("trailing_std"))
     z = F.when(F.col("trailing_std") != 0, (F.col("volume") - F.col("trailing_mean")) / F.col("trailing_std"))
-    start = bounds["first"] + timedelta(days=window_days)
-    return stats.where(F.col("day") >= F.lit(start)).select(
+    return stats.where(F.col("day") >= F.date_add("first", window_days)).select(
         "day", "volume", "trailing_mean", "trailing_std", z.alias("z"),
         F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("is_anomaly"))
 

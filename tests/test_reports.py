@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from ledgerlens.plans import apr, approx, balances, fees, holders, rewards, staking, supply, trading, transfers
+from ledgerlens.plans import apr, approx, balances, fees, holders, positions, rewards, staking, supply, trading, transfers
 from ledgerlens.sources import loaders
 from ledgerlens.streaming import balances as stream_balances
 from ledgerlens.streaming import jobs as streams
@@ -62,6 +62,7 @@ CASES = [
     (fees.position_fee_summary, fees.POSITION_FEE_SUMMARY_SQL, False),
     (fees.daily_liquidations, fees.DAILY_LIQUIDATIONS_SQL, False),
     (fees.top_fee_paying_owners, fees.TOP_FEE_PAYING_OWNERS_SQL, False),
+    (positions.position_lifecycles, positions.POSITION_LIFECYCLES_SQL, False),
     (fees.fee_reconciliation, fees.FEE_RECONCILIATION_SQL, False),
     (approx.approx_heavy_counterparties, approx.APPROX_HEAVY_COUNTERPARTIES_SQL, False),
     (loaders.load_token_transfers, loaders.LOAD_TOKEN_TRANSFERS_SQL, False),
@@ -94,4 +95,4 @@ def test_approx_active_addresses_close_to_exact(spark, request, dataset):
     assert set(got) == {r[0] for r in exact}
     for day, *counts in exact:
         for estimate, n in zip(got[day], counts):
-            assert abs(estimate - n) <= max(2.0, 0.05 * n), (day, got[day], counts)
+            assert abs(estimate - n) <= 0.02 * n, (day, got[day], counts)
