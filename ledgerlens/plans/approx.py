@@ -1,4 +1,4 @@
-"""Approximate activity reports built on mergeable sketches."""
+"""Daily active addresses, estimated with mergeable sketches, and addresses in a large share of transfers."""
 
 from __future__ import annotations
 
@@ -11,25 +11,26 @@ from ledgerlens.sources.registry import stable_token
 
 # Share of a month's events an address must be involved in to be reported.
 HEAVY_SHARE = 0.01
+# Base-2 logarithm of a sketch's registers: a standard error of 0.4% in 32 KB at most.
+SKETCH_BITS = 16
+
+
+def _estimated_addresses(rows: DataFrame, name: str) -> DataFrame:
+    sketch = F.hll_sketch_agg("address", SKETCH_BITS)
+    return rows.groupBy("day").agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def active_addresses(events: DataFrame, snapshots: DataFrame, mint: str) -> DataFrame:
-    """Per day: distinct active addresses on BSC and Solana, and their sum.
+    """Per day: estimated distinct active addresses on BSC and Solana, and their sum.
 
-    The counts are exact: a two-level aggregate first folds rows to distinct
-    (day, address) pairs, map-side and then per shuffle partition, and then
-    counts pairs per day.  A HyperLogLog++ sketch (``approx_count_distinct``)
-    would avoid the pair shuffle, but without an exact sparse mode its register
-    collisions miss a 2% bound on days with a few dozen addresses.
+    Each task folds its addresses into one HyperLogLog sketch per day, so only
+    sketches are shuffled, however many addresses a day has.  A sketch keeps
+    the hashes themselves while they are few, which makes quiet days exact.
     """
-    zero = F.lit(ZERO_ADDRESS)
-    ends = events.select(utc_day("evt_block_time").alias("day"),
-                         F.explode(F.array("from", "to")).alias("address")).where(F.col("address") != zero)
-    bsc = ends.select("day", "address").distinct().groupBy("day").agg(
-        F.count(F.lit(1)).cast("double").alias("bsc_active"))
-    sol = mint_snapshots(snapshots, mint).select("day", "address").distinct().groupBy("day").agg(
-        F.count(F.lit(1)).cast("double").alias("solana_active"))
-    both = bsc.join(sol, "day", "full").select(
+    bsc = events.select(utc_day("evt_block_time").alias("day"), F.explode(F.array("from", "to")).alias("address")).where(
+        F.col("address") != F.lit(ZERO_ADDRESS))
+    both = _estimated_addresses(bsc, "bsc_active").join(
+        _estimated_addresses(mint_snapshots(snapshots, mint), "solana_active"), "day", "full").select(
         "day", F.coalesce("bsc_active", F.lit(0.0)).alias("bsc_active"),
         F.coalesce("solana_active", F.lit(0.0)).alias("solana_active"))
     return both.withColumn("total_active", F.col("bsc_active") + F.col("solana_active")).where(

@@ -35,6 +35,23 @@ FEATURES = [
 ]
 
 
+def distinct_counts(legs: DataFrame) -> DataFrame:
+    """Per address: distinct partners of each direction, active days and token contracts.
+
+    Each value is one small row, and repeats are folded before the shuffle, so an
+    address costs as much as it has distinct values, and most have a handful.
+    """
+    names = ["out_partners", "in_partners", "active_days", "contracts"]
+    partner = F.xxhash64("partner")
+    values = F.array(
+        F.struct(F.when(F.col("out") == 1, 0).otherwise(1).alias("kind"), partner.alias("value")),
+        F.struct(F.lit(2).alias("kind"), F.unix_date(utc_day("evt_block_time")).cast("long").alias("value")),
+        F.struct(F.lit(3).alias("kind"), F.xxhash64("contract_address").alias("value")),
+    )
+    seen = legs.select("address", F.inline(values)).distinct()
+    return seen.groupBy("address").agg(*[F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(names)])
+
+
 def address_features(transfers: DataFrame) -> DataFrame:
     """One row per address (``0x`` lower-case hex) with behavioural features."""
     events = unique_events(transfers)
@@ -52,11 +69,6 @@ def address_features(transfers: DataFrame) -> DataFrame:
     base = legs.groupBy("address").agg(
         F.sum("out").alias("sent"),
         F.sum(F.lit(1) - F.col("out")).alias("received"),
-        # distinct counts as mergeable sketches: no row expansion and no exact distinct shuffle
-        F.approx_count_distinct(F.when(F.col("out") == 1, F.col("partner")), 0.02).alias("out_partners"),
-        F.approx_count_distinct(F.when(F.col("out") == 0, F.col("partner")), 0.02).alias("in_partners"),
-        F.approx_count_distinct(utc_day("evt_block_time"), 0.02).alias("active_days"),
-        F.approx_count_distinct("contract_address", 0.02).alias("contracts"),
         F.avg(F.when(F.col("out") == 1, F.log1p("v"))).alias("log_mean_out"),
         F.avg(F.when(F.col("out") == 0, F.log1p("v"))).alias("log_mean_in"),
         F.max(F.log1p("v")).alias("log_max_value"),
@@ -70,7 +82,7 @@ def address_features(transfers: DataFrame) -> DataFrame:
         F.avg(F.when(sending, F.col("zeros"))).alias("trailing_zeros"),
     )
     n = F.col("sent") + F.col("received")
-    feats = base.select(
+    feats = base.join(distinct_counts(legs), "address").select(
         F.lower(F.concat(F.lit("0x"), F.hex("address"))).alias("address"),
         "sent", "received", F.log1p("sent").alias("log_sent"), F.log1p("received").alias("log_received"),
         (F.col("sent") / n).alias("send_share"), "out_partners", "in_partners",

@@ -3,9 +3,10 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import apr, approx, balances, fees, holders, positions, rewards, staking, supply, trading, transfers
-from ledgerlens.sources import loaders
+from ledgerlens.sources import Tables, loaders
 from ledgerlens.streaming import balances as stream_balances
 from ledgerlens.streaming import jobs as streams
 from tests.oracle import assert_same, duckdb_rows
@@ -96,3 +97,13 @@ def test_approx_active_addresses_close_to_exact(spark, request, dataset):
     for day, *counts in exact:
         for estimate, n in zip(got[day], counts):
             assert abs(estimate - n) <= 0.02 * n, (day, got[day], counts)
+
+
+def test_active_addresses_of_a_busy_day_stay_within_two_percent(spark, small_dir):
+    events = spark.range(300_000).select(
+        F.timestamp_seconds(F.lit(86_400)).alias("evt_block_time"),
+        F.unhex(F.substring(F.sha1(F.col("id").cast("string").cast("binary")), 1, 40)).alias("from"),
+        F.unhex(F.lit("00" * 20)).alias("to"))
+    row, = approx.active_addresses(events, Tables(spark, small_dir).snapshots.limit(0), "none").collect()
+    assert abs(row.bsc_active - 300_000) <= 0.02 * 300_000
+    assert (row.solana_active, row.total_active) == (0.0, row.bsc_active)
