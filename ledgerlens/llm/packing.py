@@ -1,13 +1,12 @@
 """Packing of token sequences into fixed windows by a controlled mixture of sources.
 
 Each source is a queue of documents.  In every round a source earns credit
-for its target share of one window, and a document leaves its queue in the
-round in which its source's credit covers it; what is left over, the deficit,
-carries on.  As credit only adds up, the round of a document follows from the
+for its target share of one window, and its queue is served up to there: a
+document is cut where the credit ends, and its next part waits for the next
+round.  As credit only adds up, the rounds of a document follow from the
 tokens before it in its queue, and so does the order of service: no state has
-to pass from one task to the next, and deficits carry over windows and
-partitions alike.  The served stream is cut at every window's end, so all
-windows but the last are full.
+to pass from one task to the next.  The served stream is cut at every window's
+end, so all windows but the last are full, and each holds every source's share.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -27,35 +27,86 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "source string, ids binary")
 
 
+def service_rates(sources: DataFrame, shares: dict[str, float] | None,
+                  window: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """``source, credit, since``, and the tokens served in all at the times when queues run empty.
+
+    ``sources`` has ``source`` and ``tokens``.  From time ``since`` on, a source
+    is served ``credit`` tokens in each unit of time.
+    """
+    spark = sources.sparkSession
+    total = sources.agg(F.sum("tokens")).first()[0] or 0
+    weights = {s: float(w) * window for s, w in (shares or {}).items() if w > 0}
+    listed = sources.where(F.col("source").isin(list(weights))).collect() if weights else []
+    credit, tokens = np.array([weights[r.source] for r in listed]), np.array([r.tokens for r in listed], float)
+    times = np.unique(np.append(tokens / credit, 0.0))
+    served = np.minimum(times[:, None] * credit, tokens).sum(1)
+    since, rest = float(times[-1]), total - int(tokens.sum())
+    if rest:
+        times, served = np.append(times, since + rest / window), np.append(served, total)
+    given = spark.createDataFrame([(r.source, weights[r.source], 0.0) for r in listed],
+                                  "source string, credit double, since double")
+    rates = sources.join(F.broadcast(given), "source", "left").select(
+        "source", F.coalesce("credit", F.col("tokens") / max(rest, 1) * window).alias("credit"),
+        F.coalesce("since", F.lit(since)).alias("since"))
+    return rates, times, served
+
+
 def service_order(queued: DataFrame, shares: dict[str, float] | None, window: int) -> DataFrame:
-    """``row, at``: where in the served stream each document begins.
+    """``row, parts``: the parts (``at, start, length``) of each document, ``at`` being their place in the served stream.
 
     ``queued`` has ``row`` (unique, its upper bits number the partition),
     ``source`` and ``n_tokens``.  ``shares`` are the sources' target shares of
     a window; without them each source gets its share of all tokens, and the
-    mixture stays even to the end.  A source that ``shares`` leaves out is
-    served after all others.  Once a queue is empty, the others go on at
-    their own rates.
+    mixture stays even to the end.  Sources that ``shares`` leaves out are
+    served after all others, each by its share of what they hold.  Once a queue
+    is empty, the others fill the windows in their own proportions.
     """
     spark = queued.sparkSession
-    sources = queued.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    total = sources.agg(F.sum("tokens")).first()[0] or 1
-    if shares is None:
-        credit = sources.withColumn("credit", F.col("tokens") / total * window)
-    else:
-        given = spark.createDataFrame([(s, float(w) * window) for s, w in shares.items() if w > 0],
-                                      "source string, credit double")
-        slow = min(shares.values(), default=1) * window / (total + window)
-        credit = sources.join(given, "source", "left").withColumn("credit", F.coalesce("credit", F.lit(slow)))
+    rates, times, served = service_rates(queued.groupBy("source").agg(F.sum("n_tokens").alias("tokens")), shares, window)
     queues = with_start(queued.withColumn("part", F.shiftright("row", 33)), "n_tokens", "part", ["row"], "before",
-                        group="source")
-    rounds = queues.join(credit.select("source", "credit"), "source").withColumn(
-        "round", F.ceil((F.col("before") + F.col("n_tokens")) / F.col("credit")))
-    # Rounds serve one window of tokens at most, so equal spans of rounds are blocks of bounded size.
+                        group="source").join(rates, "source")
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            before, credit, since = (batch[c].to_numpy() for c in ("before", "credit", "since"))
+            end = before + batch["n_tokens"].to_numpy()
+            first, last = (np.floor(np.interp(since + q / credit, times, served) / window).astype(np.int64)
+                           for q in (before, end))
+            doc = np.repeat(np.arange(len(batch)), last - first + 1)
+            turn = np.arange(len(doc)) - np.searchsorted(doc, doc)
+            number = first[doc] + turn
+
+            def due(rounds: np.ndarray) -> np.ndarray:
+                """Tokens that the document's queue has been served when so many rounds are over."""
+                tokens = np.floor((np.interp(rounds * float(window), served, times) - since[doc]) * credit[doc] + 1e-6)
+                return np.clip(tokens.astype(np.int64), before[doc], end[doc])
+
+            begin = np.where(turn == 0, before[doc], due(number))
+            until = np.where(number == last[doc], end[doc], due(number + 1))
+            yield pd.DataFrame({"row": batch["row"].to_numpy()[doc], "source": batch["source"].to_numpy()[doc],
+                                "round": number, "begin": begin, "start": begin - before[doc],
+                                "length": until - begin})[until > begin]
+
+    parts = queues.select("row", "source", "n_tokens", "before", "credit", "since").mapInPandas(
+        deal, "row long, source string, round long, begin long, start long, length long")
+    # Rounds serve about one window of tokens, so equal spans of rounds are blocks of bounded size.
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    span = max(1, total // window // blocks)
-    return with_start(rounds.withColumn("block", F.floor(F.col("round") / span)), "n_tokens", "block",
-                      ["round", "source", "before"], "at").select("row", "at")
+    span = max(1, int(served[-1]) // window // blocks)
+    placed = with_start(stored(parts.withColumn("block", F.floor(F.col("round") / span)), "packing-parts"), "length",
+                        "block", ["round", "source", "begin"], "at")
+    return placed.groupBy("row").agg(F.collect_list(F.struct("at", "start", "length")).alias("parts"))
+
+
+def joined(parts) -> list[list[int]]:
+    """``at, start, length`` of a document's parts in order, as one where they follow each other in the stream too."""
+    out: list[list[int]] = []
+    for at, start, length in sorted((p["at"], p["start"], p["length"]) for p in parts):
+        if out and out[-1][0] + out[-1][2] == at:
+            out[-1][2] += length
+        else:
+            out.append([at, start, length])
+    return out
 
 
 def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None, window: int = WINDOW_TOKENS,
@@ -77,18 +128,19 @@ def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces = []
-            for doc_id, source, ids, n, at in zip(batch["doc_id"].astype("Int64"), batch["source"], batch["ids"],
-                                                  batch["n_tokens"].tolist(), batch["at"].tolist()):
-                data, start = wide(ids), 0
-                while start < n:
-                    sequence, offset = divmod(at + start, window)
-                    length = min(window - offset, n - start)
-                    part = data[4 * start:4 * (start + length)]
-                    pieces.append((doc_id, start, length, zlib.crc32(part), n, sequence, offset, source, part))
-                    start += length
+            for doc_id, source, ids, n, parts in zip(batch["doc_id"].astype("Int64"), batch["source"], batch["ids"],
+                                                     batch["n_tokens"].tolist(), batch["parts"]):
+                data = wide(ids)
+                for at, start, left in joined(parts):
+                    while left:
+                        sequence, offset = divmod(at, window)
+                        length = min(window - offset, left)
+                        part = data[4 * start:4 * (start + length)]
+                        pieces.append((doc_id, start, length, zlib.crc32(part), n, sequence, offset, source, part))
+                        at, start, left = at + length, start + length, left - length
             yield pd.DataFrame(pieces, columns=[c.split()[0] for c in PIECES.split(", ")])
 
-    return placed.select("doc_id", "source", "ids", "n_tokens", "at").mapInPandas(cut, PIECES)
+    return placed.select("doc_id", "source", "ids", "n_tokens", "parts").mapInPandas(cut, PIECES)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,6 +105,30 @@ def test_windows_keep_to_the_mixture(spark):
                 assert abs(served[source] - share[source] * 256 * (p.sequence_id + 1)) <= 2 * 256 + 160
 
 
+@pytest.mark.parametrize("shares", [None, {"x": 0.5, "y": 0.3, "z": 0.2}, {"x": 0.6, "y": 0.2}])
+def test_every_window_holds_every_sources_share(spark, shares):
+    """Documents longer than a source's share of a window are cut, also after a queue has run empty."""
+    rng = random.Random(7)
+    rows = [(i, "a " * rng.randint(5, 900), "xyz"[i % 3], None, None) for i in range(150)]
+    pieces = packing.pack(spark.createDataFrame(rows, SCHEMA), default_tokenizer(), shares, window=256).collect()
+    left, held = defaultdict(int), defaultdict(lambda: defaultdict(int))
+    for p in pieces:
+        left[p.source] += p.length
+        held[p.sequence_id][p.source] += p.length
+    weights = shares or {s: n / sum(left.values()) for s, n in left.items()}
+    checked = 0
+    for number in range(len(held) - 1):
+        going = {s: weights.get(s, 0) for s in left if left[s] > 256} if any(
+            left[s] > 0 for s in weights) else {s: 1 for s in left if left[s] > 0}
+        if all(left[s] > 256 or left[s] == 0 for s in left):  # no queue runs empty in this window
+            checked += 1
+            for source, weight in going.items():
+                assert abs(held[number][source] - 256 * weight / sum(going.values())) <= 6
+        for source, n in held[number].items():
+            left[source] -= n
+    assert checked > len(held) / 2
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack(empty, default_tokenizer()).count() == 0
