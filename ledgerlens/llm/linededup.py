@@ -110,7 +110,7 @@ def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare: int = RARE_H
     """``doc, positions``: the lines that each document loses to earlier ones, counted from 0.
 
     ``docs`` has ``doc`` (any type that has an order) and ``text``; documents
-    that lose nothing have no row.
+    that lose nothing have no row.  Rows that repeat both columns count once.
     """
     lines = docs.select("doc", F.posexplode(F.transform(lines_of(F.col("text")), lambda line: F.struct(
         F.xxhash64(F.trim(line)).alias("hash"), F.size(F.split(F.trim(line), " +")).alias("words"),
@@ -123,7 +123,7 @@ def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare: int = RARE_H
     line = F.struct("position", "hash", F.when(F.col("blank"), 0).otherwise(F.col("words")).alias("words"),
                     (F.col("blank") | (F.col("held") > rare)).alias("frequent"))
     known = stored(kept.groupBy("doc").agg(
-        F.sort_array(F.collect_list(line)).alias("lines"),
+        F.sort_array(F.collect_set(line)).alias("lines"),  # a set: repeated rows bring each line again
         F.collect_set(F.when(F.col("held") <= rare, F.col("hash"))).alias("rare")), "shared-lines")
     by_rare = known.select("doc", F.explode("rare").alias("hash"))
     few = by_rare.groupBy("hash").agg(F.collect_list("doc").alias("docs"))

@@ -51,6 +51,17 @@ def test_passage_of_frequent_lines_goes_though_others_hold_each_line_first(spark
     assert {r.doc_id: r.text for r in cut.collect()} == want
 
 
+def test_repeated_rows_count_once(spark):
+    """A passage of several lines in the middle goes from repeated later rows, and from all that follow a repeated first one."""
+    rng = random.Random(13)
+    passage = "\n".join(line(rng, 20) for _ in range(4))
+    texts = {i: (f"{line(rng, 5)}", f"{line(rng, 5)}") for i in range(12)}
+    for n in (3, 12):  # few holders, then many
+        rows = [(i, f"{texts[i][0]}\n{passage}\n{texts[i][1]}", None) for i in range(n) for _ in range(2 if i < 2 else 1)]
+        got = {(r.doc_id, r.text) for r in delete_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert got == {(0, rows[0][1])} | {(i, "\n".join(texts[i])) for i in range(1, n)}
+
+
 def test_every_line_stays_somewhere(spark):
     rng = random.Random(11)
     lines = [line(rng, rng.randint(1, 40)) for _ in range(60)]
