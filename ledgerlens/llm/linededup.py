@@ -5,7 +5,8 @@ documents, pairs each of them with all earlier ones.  A passage of frequent
 lines only pairs each holder with the earliest document that has those lines
 in a row, so it costs one pair per document however many hold it.  Each pair
 is aligned with patience diff, and the aligned blocks are deleted from the
-later document.  The earliest holder of a passage never loses it, so no text
+later document.  What is left of it is compared with the whole earlier one by
+runs of lines, so passages in another order or repeated ones go as well.  The earliest holder of a passage never loses it, so no text
 vanishes from the corpus.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -69,7 +71,7 @@ def patience(a: list[Line], b: list[Line]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def common_blocks(later: list[Line], earlier: list[Line], min_words: int) -> list[int]:
+def aligned_blocks(later: list[Line], earlier: list[Line], min_words: int) -> list[int]:
     """Positions of ``later``'s lines in aligned blocks, unbroken in both documents, of ``min_words`` words at least."""
     blocks: list[list[tuple[int, int, int]]] = []
     for i, j in patience(later, earlier):
@@ -81,21 +83,41 @@ def common_blocks(later: list[Line], earlier: list[Line], min_words: int) -> lis
     return [p for block in blocks if sum(w for *_, w in block) >= min_words for p, *_ in block]
 
 
-def run_hashes(lines: list[Line], min_words: int) -> list[int]:
-    """For each line that is not blank, a hash of the shortest unbroken run from it with ``min_words`` words.
+def line_runs(lines: list[Line], min_words: int) -> Iterator[tuple[int, int, int]]:
+    """``start, end, hash`` of the shortest unbroken run with ``min_words`` words from each line that is not blank.
 
     Two documents with a common block of so many words have a run in common.
     """
-    out, end, words = [], 0, 0
+    end, words = 0, 0
     for start, (_, _, count) in enumerate(lines):
         while end < len(lines) and words < min_words and (end == start or lines[end][0] == lines[end - 1][0] + 1):
             words += lines[end][2]
             end += 1
         if count and words >= min_words:
             run = np.array([x[1] for x in lines[start:end]], np.int64)
-            out.append(int(np.uint64(xxhash.xxh64_intdigest(run.tobytes())).astype(np.int64)))
+            yield start, end, int(np.uint64(xxhash.xxh64_intdigest(run.tobytes())).astype(np.int64))
         words -= count
-    return out
+
+
+def common_blocks(later: list[Line], earlier: list[Line], min_words: int) -> list[int]:
+    """Positions of ``later``'s lines in blocks of ``min_words`` words at least that ``earlier`` has too, anywhere."""
+    lost = set(aligned_blocks(later, earlier, min_words))
+    held = {x[1] for x in earlier}
+    left = [x for x in later if x[0] not in lost and x[1] in held]
+    if sum(x[2] for x in left) >= min_words:
+        # The shortest runs from each line onwards and back cover every line of a common block.
+        for a, b in ((left, earlier), (backwards(left), backwards(earlier))):
+            known = {run for *_, run in line_runs(b, min_words)}
+            reached = 0
+            for start, end, run in line_runs(a, min_words):
+                if run in known:
+                    lost.update(abs(x[0]) for x in a[max(start, reached):end])
+                    reached = end
+    return sorted(lost)
+
+
+def backwards(lines: list[Line]) -> list[Line]:
+    return [(-position, line, words) for position, line, words in reversed(lines)]
 
 
 def _rows(lines) -> list[Line]:
@@ -130,7 +152,7 @@ def shared_lines(docs: DataFrame, min_words: int = MIN_WORDS, rare: int = RARE_H
 
     @F.pandas_udf("array<long>")
     def runs(lines: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(run_hashes(_rows(x), min_words))) for x in lines], dtype=object)
+        return pd.Series([sorted({run for *_, run in line_runs(_rows(x), min_words)}) for x in lines], dtype=object)
 
     frequent = known.select("doc", F.filter("lines", lambda x: x["frequent"]).alias("lines")).where(
         F.exists("lines", lambda x: x["words"] > 0))

@@ -62,6 +62,18 @@ def test_repeated_rows_count_once(spark):
         assert got == {(0, rows[0][1])} | {(i, "\n".join(texts[i])) for i in range(1, n)}
 
 
+def test_reordered_and_repeated_passages_go(spark):
+    rng = random.Random(15)
+    p, q = ("\n".join([line(rng, 30), line(rng, 30), line(rng, 4)]) for _ in range(2))
+    own = [line(rng, 9) for _ in range(30)]
+    for n in (3, 12):  # few holders, then many
+        first = f"{own[0]}\n{p}\n{own[1]}\n{q}\n{own[2]}\n{p}"
+        texts = [first] + [f"{own[i]}\n{q}\n{own[i + 12]}\n{p}\n{own[i]}\n{q}" for i in range(3, n + 3)]
+        got = delete_shared_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+        want = {0: first} | {i - 2: f"{own[i]}\n{own[i + 12]}\n{own[i]}" for i in range(3, n + 3)}
+        assert {r.doc_id: r.text for r in got} == want
+
+
 def test_every_line_stays_somewhere(spark):
     rng = random.Random(11)
     lines = [line(rng, rng.randint(1, 40)) for _ in range(60)]
