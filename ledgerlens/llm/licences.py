@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ledgerlens.llm.common import read_table
 
 # A text without any of these words has no licence sentence.
-HINTS = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warrant", "public domain", "liable")
+HINTS = ("licen", "copyright", "(c)", "©", "rights reserved", "permission", "redistribut", "warrant", "public domain",
+         "liable", "cc by", "cc0", "attribution", "creative commons", "version 2", "version 3")
 
 # Identifier and pattern of each known sentence, in plain form: lower case, single spaces, no comment marks or quotes.
 SENTENCES = (
@@ -44,6 +45,13 @@ SENTENCES = (
     ("agpl-3-notice", r".*gnu affero general public licen[sc]e.*version 3\b.*"),
     ("gpl-2-notice", r".*gnu general public licen[sc]e.*version 2\b.*"),
     ("gpl-3-notice", r".*gnu general public licen[sc]e.*version 3\b.*"),
+    # Older notices of the GNU licences name the version after a semicolon, in a sentence of its own.
+    ("lgpl-name", r".*gnu (lesser|library) general public licen[sc]e,? as published by the free software foundation"),
+    ("agpl-name", r".*gnu affero general public licen[sc]e,? as published by the free software foundation"),
+    ("gpl-name", r".*gnu general public licen[sc]e,? as published by the free software foundation"),
+    ("gnu-version-2", r"(either )?version 2(\.0)?( of the licen[sc]e.*|,? or .*later.*| only)?"),
+    ("gnu-version-2.1", r"(either )?version 2\.1( of the licen[sc]e.*|,? or .*later.*| only)?"),
+    ("gnu-version-3", r"(either )?version 3(\.0)?( of the licen[sc]e.*|,? or .*later.*| only)?"),
     ("gpl-hope", r"this (program|library|file) is distributed in the hope that it will be useful.*"),
     ("mpl-2-notice", r".*subject to the terms of the mozilla public licen[sc]e,? v(ersion|\.)? ?2\.0.*"),
     ("cc-by-nc-sa-4", r".*(cc by-nc-sa|attribution-noncommercial-sharealike) 4\.0.*"),
@@ -65,6 +73,18 @@ RULES = (
     ("GPL-2.0", ("gpl-2-notice", "gpl-hope")),
     ("GPL-3.0", ("gpl-3-notice", "gpl-hope")),
     ("LGPL-2.1", ("lgpl-2.1-notice", "gpl-hope")),
+    ("GPL-2.0", ("gpl-name", "gnu-version-2", "gpl-hope")),
+    ("GPL-3.0", ("gpl-name", "gnu-version-3", "gpl-hope")),
+    ("AGPL-3.0", ("agpl-name", "gnu-version-3", "gpl-hope")),
+    ("LGPL-2.1", ("lgpl-name", "gnu-version-2", "gpl-hope")),
+    ("LGPL-2.1", ("lgpl-name", "gnu-version-2.1", "gpl-hope")),
+    ("LGPL-3.0", ("lgpl-name", "gnu-version-3", "gpl-hope")),
+    ("GPL-2.0", ("gpl-name", "gnu-version-2")),
+    ("GPL-3.0", ("gpl-name", "gnu-version-3")),
+    ("AGPL-3.0", ("agpl-name", "gnu-version-3")),
+    ("LGPL-2.1", ("lgpl-name", "gnu-version-2")),
+    ("LGPL-2.1", ("lgpl-name", "gnu-version-2.1")),
+    ("LGPL-3.0", ("lgpl-name", "gnu-version-3")),
     ("MIT", ("mit-notice",)),
     ("Apache-2.0", ("apache-2-notice",)),
     ("GPL-2.0", ("gpl-2-notice",)),
@@ -84,9 +104,9 @@ RULES = (
 
 FOUND = "licences array<string>, sentences array<string>, unexplained array<string>"
 _PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
-_HINT = re.compile("|".join(HINTS))
+_HINT = re.compile("|".join(map(re.escape, HINTS)))
 _MARKS = re.compile(r"(?m)^[ \t]*(//+|/?\*+/?|#+|--+|;+)[ \t]?|[\"'`“”]")
-_END = re.compile(r"(?<=[a-z0-9)])[.:;](?=\s|$)|\n\s*\n")
+_END = re.compile(r"(?<=[a-z0-9)])(?<! v)[.:;](?=\s|$)|\n\s*\n")
 
 
 def sentences_of(text: str) -> list[str]:

@@ -81,6 +81,26 @@ The above copyright notice and this permission notice shall be included in all c
 # THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
 
 
+GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the
+GNU {1} as published by the Free Software Foundation; {2}.
+
+This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+LATER = "either version {} of the License, or (at your option) any later version"
+
+
+@pytest.mark.parametrize("text, found", [
+    ("Available under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]), ("Released under CC0 1.0.", ["public-domain"]),
+    ("Creative Commons Attribution 4.0 International.", ["CC-BY-4.0"]),
+    (GNU.format("program", "General Public License", LATER.format(2)), ["GPL-2.0"]),
+    (GNU.format("program", "General Public License", "version 2"), ["GPL-2.0"]),
+    (GNU.format("library", "Lesser General Public License", LATER.format(2.1)), ["LGPL-2.1"]),
+    (GNU.format("program", "General Public License", LATER.format(3)).replace("Foundation;", "Foundation,"), ["GPL-3.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"])])
+def test_standard_notices(text, found):
+    assert licences(identifiers(text)) == (found, [])
+
+
 @pytest.mark.parametrize("text, found", [
     ("Once upon a time.\nReleased under the MIT License.", ["MIT"]),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
