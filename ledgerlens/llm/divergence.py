@@ -12,11 +12,12 @@ compared by how far their shares are apart.  All arithmetic is in whole numbers.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.llm.common import read_table, stored
@@ -25,70 +26,70 @@ MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # runs of ASCII letters and of anything beyond ASCII
 SCALE = 1_000_000_000
-HELD_BYTES = 8 << 20  # text that a task counts before it passes its counts on
-CHUNKS = "lang string, source string, chunk string, n long, docs array<long>"
+STEP_BYTES = 32 << 20  # text that a task counts at a time
+CHUNKS = "lang string, source string, chunk string, n long, docs long, first long, last long"
 
 
-def count_chunks(docs: DataFrame, enough: int) -> DataFrame:
-    """``lang, source, chunk, n, docs`` of ``lang, source, id, text``: occurrences, and the ids of the documents.
+def count_chunks(docs: DataFrame) -> DataFrame:
+    """Occurrences of each chunk by language and source, and its documents: how many, the lowest and the highest id.
 
-    From ``enough`` documents on their ids no longer matter, and ``docs`` is null.
+    ``docs`` has ``lang, source, text`` and ``id``, which must differ from row
+    to row.  A chunk has a row for each part of a task's text.
     """
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("chunk", pa.string()), ("n", pa.int64()),
-                        ("docs", pa.list_(pa.int64()))])
-
-    def counted(groups: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), texts in groups.items():
-            total, held = Counter(), Counter()
-            where: dict[bytes, list[int]] = defaultdict(list)
-            for words in texts.values():
-                total.update(words)
-            distinct = {doc: set(words) for doc, words in texts.items()}
-            for words in distinct.values():
-                held.update(words)
-            rare = {word for word, n in held.items() if n < enough}
-            for doc, words in distinct.items():
-                for word in words & rare:
-                    where[word].append(doc)
-            yield pa.record_batch([
-                pa.array([lang] * len(total), pa.string()), pa.array([source] * len(total), pa.string()),
-                pa.array(total.keys(), pa.binary()).cast(pa.string()), pa.array(total.values(), pa.int64()),
-                pa.array([where.get(word) for word in total], pa.list_(pa.int64()))], schema=schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict = defaultdict(lambda: defaultdict(list))
-        size = 0
-        for batch in batches:
-            for lang, source, doc, text in zip(*(column.to_pylist() for column in batch.columns)):
-                groups[lang, source][doc] += text.lower().split()  # on bytes, both see ASCII only
-                size += len(text)
-                if size > HELD_BYTES:
-                    yield from counted(groups)
-                    groups.clear()
-                    size = 0
-        yield from counted(groups)
-
-    columns = docs.select("lang", "source", "id", F.col("text").cast("binary"))
-    return columns.mapInArrow(count, CHUNKS)
+    def steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + STEP_BYTES)))
+            yield batch.slice(start, end - start)
+            start = end
 
-
-def _documents(enough: int) -> Column:
-    """Merges ``docs``: null from ``enough`` documents on."""
-    ids = F.array_distinct(F.flatten(F.collect_list("docs")))
-    return F.when((F.count("docs") == F.count("*")) & (F.size(ids) < enough), ids).alias("docs")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in steps(batch)):
+            split = pc.ascii_split_whitespace(pc.ascii_lower(part["text"]))
+            words = pc.list_flatten(split).dictionary_encode()
+            in_document = pa.table({"row": pc.list_parent_indices(split), "word": words.indices}).group_by(
+                ["row", "word"], use_threads=False).aggregate([([], "count_all")])
+            groups = pa.StructArray.from_arrays([part["lang"], part["source"]], ["lang", "source"])
+            numbers: dict[tuple, int] = {}
+            group = pa.array([numbers.setdefault((g["lang"], g["source"]), len(numbers)) for g in groups.to_pylist()], pa.int32())
+            counts = in_document.append_column("group", group.take(in_document["row"])).append_column(
+                "id", part["id"].take(in_document["row"])).group_by(["group", "word"], use_threads=False).aggregate(
+                [("count_all", "sum"), ("id", "count"), ("id", "min"), ("id", "max")])
+            names = list(zip(*numbers)) or [(), ()]
+            yield from pa.table({
+                "lang": pa.array(names[0], pa.string()).take(counts["group"]),
+                "source": pa.array(names[1], pa.string()).take(counts["group"]),
+                "chunk": words.dictionary.take(counts["word"]), "n": counts["count_all_sum"], "docs": counts["id_count"],
+                "first": counts["id_min"], "last": counts["id_max"]}).to_batches(100_000)
+
+    return docs.select("lang", "source", "id", "text").mapInArrow(count, CHUNKS)
 
 
 def term_counts(docs: DataFrame, enough: int = MIN_DOCUMENTS) -> DataFrame:
-    """``lang, term, counts``: the terms in at least ``enough`` documents of a language, counted by source.
+    """``lang, term, counts``: the terms in at least ``enough`` (3 at most) documents of a language, counted by source.
 
     ``counts`` has ``source, n`` for the sources that have the term.
     """
-    chunks = stored(count_chunks(docs, enough).groupBy("lang", "source", "chunk").agg(
-        F.sum("n").alias("n"), _documents(enough)), "chunk-counts")
+    if not 1 <= enough <= 3:
+        raise ValueError("chunks keep the ids of two documents, which decides whether a term has up to three")
+    # The tasks have added up their chunks already, so they are dealt out before Spark adds up the rest.
+    chunks = stored(count_chunks(docs).repartition("lang", "source", "chunk").groupBy("lang", "source", "chunk").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last")),
+        "chunk-counts")
     terms = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), 0)).alias("term"))
-    by_source = chunks.join(terms, "chunk").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), _documents(enough))
-    return by_source.groupBy("lang", "term").agg(
-        F.collect_list(F.struct("source", "n")).alias("counts"), _documents(enough)).where("docs is null").drop("docs")
+    # Several chunks can bring a term to the same documents.  Two ids are all that a chunk of fewer than three
+    # documents has, so a term has a third document if a chunk has three or an id is neither the lowest nor the highest.
+    term = Window.partitionBy("lang", "term")
+    rows = chunks.join(terms, "chunk").withColumn("most", F.sum("docs").over(term)).where(F.col("most") >= enough)
+    rows = rows.withColumn("low", F.min("first").over(term)).withColumn("high", F.max("last").over(term))
+    between = F.col("first").between(F.col("low") + 1, F.col("high") - 1) | F.col("last").between(F.col("low") + 1, F.col("high") - 1)
+    known = F.when((F.col("docs") > 2) | between, 3).when(F.col("low") < F.col("high"), 2).otherwise(1)
+    return rows.withColumn("known", known).groupBy("lang", "term", "source").agg(
+        F.sum("n").alias("n"), F.max("known").alias("known")).groupBy("lang", "term").agg(
+        F.collect_list(F.struct("source", "n")).alias("counts"), F.max("known").alias("known")).where(
+        F.col("known") >= enough).drop("known")
 
 
 def share(n: str, total: str) -> Column:
@@ -96,97 +97,90 @@ def share(n: str, total: str) -> Column:
     return F.expr(f"1 + (cast({n} + 1 as decimal(20, 0)) * {SCALE}) div cast({total} as decimal(20, 0))")
 
 
+def shares(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """``share`` of arrays, by long division in steps of three digits, so that nothing overflows."""
+    left, out = n + 1, np.zeros_like(n)
+    for _ in range(3):
+        left = left * 1000
+        out, left = out * 1000 + left // total, left % total
+    return out + 1
+
+
 def distance(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div {q}")
 
 
-def divergence_sums(shares: DataFrame, unseen: dict[str, np.ndarray]) -> DataFrame:
-    """``lang, number, other, value``: distances of each two sources, summed over all terms of their language.
+def distance_sums(terms: DataFrame, sources: dict[str, dict[str, int]]) -> DataFrame:
+    """``lang, source, item, value``: distance of a source from each other one, summed over all terms of their language.
 
-    ``shares`` has a row a term with ``lang`` and the arrays ``numbers`` and
-    ``shares``; ``unseen`` has the share that each source gives a term it lacks.
+    ``terms`` is that of ``term_counts``; ``sources`` has the totals of each language's sources.
     """
-    schema = "lang string, number int, other int, value long"
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {lang: np.zeros((len(base), len(base)), np.int64) for lang, base in unseen.items()}
-        found = set()
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
-            numbers, shares = batch.column(1), batch.column(2)
-            ends = np.asarray(numbers.offsets)
-            columns, values = np.asarray(numbers.flatten()), np.asarray(shares.flatten())
-            lengths = np.diff(ends)
-            rows = np.repeat(np.arange(len(langs)), lengths)
+            langs, counts = np.array(batch["lang"].to_pylist(), object), batch["counts"]
+            rows = pc.list_parent_indices(counts).to_numpy()
+            source, n = counts.flatten().flatten()
             for lang in set(langs):
-                found.add(lang)
-                base, total = unseen[lang], sums[lang]
+                names, totals = list(sources[lang]), np.array(list(sources[lang].values()))
+                total = sums.setdefault(lang, np.zeros((len(names), len(names)), np.int64))
                 own = np.flatnonzero(langs == lang)
-                step = max(1, (1 << 20) // len(base))
+                step = max(1, (1 << 20) // len(names))
                 for start in range(0, len(own), step):
-                    part = own[start:start + step]
-                    table = np.tile(base, (len(part), 1))
                     place = np.full(len(langs), -1)
+                    part = own[start:start + step]
                     place[part] = np.arange(len(part))
                     here = place[rows] >= 0
-                    table[place[rows[here]], columns[here]] = values[here]
-                    for other in range(len(base)):
+                    table = np.zeros((len(part), len(names)), np.int64)
+                    table[place[rows[here]], pc.index_in(source.filter(here), pa.array(names)).to_numpy()] = n.filter(here)
+                    table = shares(table, totals)
+                    for other in range(len(names)):
                         q = table[:, other:other + 1]
                         total[:, other] += ((table - q) ** 2 // q).sum(0)
-        for lang in found:
-            number, other = np.indices(sums[lang].shape, np.int32).reshape(2, -1)
-            yield pa.record_batch([pa.array([lang] * len(number), pa.string()), pa.array(number), pa.array(other),
-                                   pa.array(sums[lang].ravel())], names=["lang", "number", "other", "value"])
+        for lang, total in sums.items():
+            names = pa.array(sources[lang])
+            source, item = np.indices(total.shape).reshape(2, -1)
+            yield pa.record_batch([pa.array([lang] * len(item), pa.string()), names.take(pa.array(source)), names.take(
+                pa.array(item)), pa.array(total.ravel())], names=["lang", "source", "item", "value"])
 
-    parts = shares.select("lang", "numbers", "shares").mapInArrow(add, schema)
-    return parts.groupBy("lang", "number", "other").agg(F.sum("value").alias("value"))
+    parts = terms.select("lang", "counts").mapInArrow(add, "lang string, source string, item string, value long")
+    return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(docs: DataFrame, enough: int = MIN_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
-    """``lang, source, part, item, value, rank`` for ``docs`` (``doc_id, text, lang, source``).
+    """``lang, source, part, item, value, rank`` for ``docs`` (``text, lang, source``).
 
     Part ``pair`` ranks the other sources of the language by their distance from
     the source.  Part ``term`` ranks the terms that the source has more of than
     its language, up to ``top``.  A null language, source or text is an empty
-    one.  Rows that repeat an id are one document, and each row's words count;
-    rows without an id are told apart by their text.  Without terms all
-    distances are 0.
+    one.  Every row is a document of its own, repeated rows too.  Without terms
+    all distances are 0.
 
-    The list of sources is held in memory: it is the root of the result's size.
+    The list of sources is held in memory: the result has its square of rows.
     """
-    empty = F.lit("")
-    docs = docs.select(*[F.coalesce(c, empty).alias(c) for c in ("lang", "source", "text")],
-                       F.coalesce("doc_id", F.xxhash64("text")).alias("id"))
+    docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")],
+                       F.monotonically_increasing_id().alias("id"))
     kept = stored(term_counts(docs, enough), "term-counts")
-    by_source = kept.select("lang", "term", F.inline("counts"))
-    sizes = by_source.groupBy("lang", "source").agg(F.sum("n").alias("n"))
+    sizes = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("n"))
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"))
-    in_lang = Window.partitionBy("lang")
     groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
-    groups = stored(groups.select(
-        "lang", "source", (F.row_number().over(in_lang.orderBy("source")) - 1).alias("number"),
-        (F.col("n") + F.col("terms")).alias("total"), (F.sum("n").over(in_lang) + F.col("terms")).alias("lang_total")), "source-sizes")
-
-    unseen: dict[str, list[int]] = defaultdict(list)
-    for row in groups.where("total > 0").select("lang", share("0", "total").alias("share")).orderBy("lang", "number").collect():
-        unseen[row.lang].append(row.share)
-    held = F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + c["n"]).alias("all")
-    shares = kept.select("lang", "term", held, F.inline("counts")).join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", "number", share("n", "total").alias("p"), share("all", "lang_total").alias("q"))
-    shares = stored(shares, "term-shares")
-
-    cell = F.collect_list(F.struct("number", "p"))
-    rows = shares.groupBy("lang", "term").agg(cell.alias("cells")).select(
-        "lang", F.col("cells.number").alias("numbers"), F.col("cells.p").alias("shares"))
-    sums = divergence_sums(rows, {lang: np.array(base, np.int64) for lang, base in unseen.items()})
-    others = groups.select("lang", F.col("number").alias("other"), F.col("source").alias("item"))
-    pairs = groups.select("lang", "source", "number").join(others, "lang").where("number != other").join(
-        sums, ["lang", "number", "other"], "left")
+    groups = stored(groups.select("lang", "source", (F.col("n") + F.col("terms")).alias("total"), (
+        F.sum("n").over(Window.partitionBy("lang")) + F.col("terms")).alias("lang_total")), "source-sizes")
+    totals: dict[str, dict[str, int]] = defaultdict(dict)
+    for row in groups.orderBy("lang", "source").collect():
+        totals[row.lang][row.source] = row.total
+
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
-    telling = shares.where("p > q").select(
+    others = groups.select("lang", F.col("source").alias("item"))
+    pairs = groups.select("lang", "source").join(others, "lang").where("source != item").join(
+        distance_sums(kept, dict(totals)), ["lang", "source", "item"], "left").select(
+        "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
+    held = F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + c["n"]).alias("held")
+    telling = kept.select("lang", "term", held, F.inline("counts")).join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", share("n", "total").alias("p"), share("held", "lang_total").alias("q")).where("p > q").select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), distance("p", "q").alias("value"))
-    return ranked.withColumn("rank", F.row_number().over(by_value)).unionByName(
+    return pairs.withColumn("rank", F.row_number().over(by_value)).unionByName(
         telling.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top))
 
 

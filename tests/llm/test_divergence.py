@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import divergence
@@ -13,13 +14,13 @@ SCHEMA = "doc_id long, text string, lang string, source string, n long, term str
 
 def slow_audit(rows):
     groups, held = defaultdict(Counter), defaultdict(set)
-    for doc_id, text, lang, source, *_ in rows:
+    for row, (_, text, lang, source, *_) in enumerate(rows):
         text, lang, source = text or "", lang or "", source or ""
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text)
         terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower)
         groups[lang, source].update(terms)
         for t in terms:
-            held[lang, t].add(text if doc_id is None else doc_id)
+            held[lang, t].add(row)
     out = []
     for lang in {g[0] for g in groups}:
         kept = [t for (one, t), docs in held.items() if one == lang and len(docs) >= 3]
@@ -55,9 +56,9 @@ def made_up(n):
 
 
 @pytest.mark.parametrize("n", [0, 400])
-@pytest.mark.parametrize("held", [1 << 23, 500])
-def test_audit_matches_plain_count(spark, monkeypatch, n, held):
-    monkeypatch.setattr(divergence, "HELD_BYTES", held)
+@pytest.mark.parametrize("step", [1 << 25, 500])
+def test_audit_matches_plain_count(spark, monkeypatch, n, step):
+    monkeypatch.setattr(divergence, "STEP_BYTES", step)
     rows = made_up(n)
     got = divergence.source_divergence(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
     assert sorted(map(tuple, got)) == slow_audit(rows)
@@ -66,4 +67,4 @@ def test_audit_matches_plain_count(spark, monkeypatch, n, held):
 def test_shares_stay_exact_for_huge_counts(spark):
     n, total = 7 * 10**15 + 3, 9 * 10**15 + 1
     got = spark.range(1).select(divergence.share(f"{n}L", f"{total}L").alias("p")).first().p
-    assert got == 1 + 10**9 * (n + 1) // total
+    assert got == divergence.shares(np.array([n]), np.array([total]))[0] == 1 + 10**9 * (n + 1) // total
