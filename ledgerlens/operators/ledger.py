@@ -39,20 +39,25 @@ def contract_transfers(transfers: DataFrame, contracts: bytes | Iterable[bytes])
 MOVEMENT = ["evt_block_time", "contract_address", "from", "to", "value"]
 
 
-def unique_events(transfers: DataFrame, columns: Iterable[str] = MOVEMENT) -> DataFrame:
+def unique_events(transfers: DataFrame, columns: Iterable[str] = MOVEMENT,
+                  first: Iterable[str] = ("ingested_at", "evt_block_time")) -> DataFrame:
     """Each transfer event ``(evt_tx_hash, evt_index)`` once.
 
-    Of several deliveries the earliest ingested copy wins; ties go to the
-    earliest block time and then the remaining columns, so the choice is
-    deterministic even when copies disagree.  The aggregate shuffles on the
+    Of several deliveries the lowest by the columns ``first`` wins, by default
+    the earliest ingested copy; ties go to the remaining columns, so the choice
+    is deterministic even when copies disagree.  The aggregate shuffles on the
     event key, whose values are hashes and so spread evenly over tasks.
     """
-    wanted = [c for c in columns if c not in EVENT_KEY and c != "ingested_at"]
-    order = ["ingested_at", "evt_block_time"] + [c for c in wanted if c != "evt_block_time"]
+    order = [*first, *(c for c in columns if c not in (*EVENT_KEY, *first))]
     best = F.min(F.struct(*order)).alias("copy")
     return transfers.groupBy(*EVENT_KEY).agg(best).select(*EVENT_KEY, *[F.col(f"copy.{c}").alias(c) for c in order])
 
 
+def earliest_events(transfers: DataFrame) -> DataFrame:
+    """Each transfer event once, as its copy of the earliest block time says."""
+    return unique_events(transfers, first=("evt_block_time", "ingested_at"))
+
+
 def transfer_legs(events: DataFrame, keep: Iterable[str] = ("contract_address", "evt_block_time")) -> DataFrame:
     """Two signed legs per event: ``+value`` to ``to`` and ``-value`` from ``from``.
 

@@ -68,4 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "token_registry": _schema(
         "token_id BIGINT, chain STRING, symbol STRING, role STRING, address STRING, decimals INT, start_date DATE"
     ),
+    "bsc_transactions": _schema("tx_hash BINARY, block_time TIMESTAMP, gas_used BIGINT, gas_price BIGINT"),
+    "token_accounts": _schema("address STRING, owner STRING, changed_at TIMESTAMP"),
+    "dex_liquidity": _schema("snapshot_at TIMESTAMP, chain STRING, venue STRING, depth_usd DOUBLE"),
 }

@@ -65,6 +65,18 @@ class Tables:
     def labels(self) -> DataFrame:
         return self.read("account_labels")
 
+    @property
+    def transactions(self) -> DataFrame:
+        return self.read("bsc_transactions")
+
+    @property
+    def token_accounts(self) -> DataFrame:
+        return self.read("token_accounts")
+
+    @property
+    def liquidity(self) -> DataFrame:
+        return self.read("dex_liquidity")
+
     @cached_property
     def registry(self) -> DataFrame:
         return self.read("token_registry")

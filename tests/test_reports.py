@@ -5,7 +5,22 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import apr, approx, balances, fees, holders, positions, rewards, staking, supply, trading, transfers
+from ledgerlens.plans import (
+    approx,
+    apr,
+    balances,
+    costs,
+    fees,
+    holders,
+    positions,
+    rewards,
+    stakers,
+    staking,
+    supply,
+    trading,
+    transfers,
+    wallets,
+)
 from ledgerlens.sources import Tables, loaders
 from ledgerlens.streaming import balances as stream_balances
 from ledgerlens.streaming import jobs as streams
@@ -54,6 +69,10 @@ CASES = [
     (trading.top_trading_pairs, trading.TOP_TRADING_PAIRS_SQL, False),
     (trading.daily_price_stability, trading.DAILY_PRICE_STABILITY_SQL, False),
     (trading.depeg_episodes, trading.DEPEG_EPISODES_SQL, False),
+    (trading.depeg_market_depth, trading.DEPEG_MARKET_DEPTH_SQL, False),
+    (wallets.solana_wallet_holders, wallets.SOLANA_WALLET_HOLDERS_SQL, False),
+    (stakers.staker_reward_allocation, stakers.STAKER_REWARD_ALLOCATION_SQL, False),
+    (costs.stable_transfer_costs, costs.STABLE_TRANSFER_COSTS_SQL, False),
     (trading.venue_market_share, trading.VENUE_MARKET_SHARE_SQL, False),
     (trading.daily_active_traders, trading.DAILY_ACTIVE_TRADERS_SQL, False),
     (staking.stake_pool_turnover, staking.STAKE_POOL_TURNOVER_SQL, True),
