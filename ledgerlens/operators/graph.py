@@ -99,3 +99,64 @@ def shortest_hops(edges: DataFrame, sources: DataFrame, max_hops: int, src: str
         reached = reached.unionByName(found.withColumn("hops", F.lit(h))).checkpoint()
         frontier = found
     return reached
+
+
+def directed_triangles(edges: DataFrame) -> DataFrame:
+    """``a, b, c, ab, bc, ca``: every directed circle of three nodes once, ``a`` being its smallest, with its edges' weights.
+
+    ``edges`` has ``src, dst, weight``, each pair once and no loops.  Each
+    undirected edge is listed at its end of the lower degree, and only pairs of
+    edges at one such end are looked up.  No node has many edges there, however
+    many it has in all, so a hub costs no more than its neighbours do.
+    """
+    checkpoint_dir(edges.sparkSession)
+    forward = F.when(F.col("src") < F.col("dst"), F.col("weight"))
+    back = F.when(F.col("src") > F.col("dst"), F.col("weight"))
+    pairs = edges.groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).agg(
+        F.max(forward).alias("uv"), F.max(back).alias("vu")).checkpoint()
+    degrees = pairs.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    u, v = (degrees.select(F.col("node").alias(n), F.struct("degree", "node").alias(f"{n}_rank")) for n in "uv")
+    ranked = pairs.join(u, "u").join(v, "v")
+    first = F.col("u_rank") < F.col("v_rank")
+    listed = ranked.select(
+        F.when(first, F.col("u")).otherwise(F.col("v")).alias("low"), F.when(first, F.col("v")).otherwise(F.col("u")).alias("high"),
+        F.when(first, F.col("uv")).otherwise(F.col("vu")).alias("up"), F.when(first, F.col("vu")).otherwise(F.col("uv")).alias("down")).checkpoint()
+    one = listed.select("low", F.col("high").alias("x"), F.col("up").alias("low_x"), F.col("down").alias("x_low"))
+    two = listed.select("low", F.col("high").alias("y"), F.col("up").alias("low_y"), F.col("down").alias("y_low"))
+    # x < y names each pair of edges once, and the third edge by its ends.
+    wedges = one.join(two, "low").where("x < y and (low_x is not null and y_low is not null or low_y is not null and x_low is not null)")
+    closed = wedges.join(pairs.select(F.col("u").alias("x"), F.col("v").alias("y"), F.col("uv").alias("xy"), F.col("vu").alias("yx")), ["x", "y"])
+    circles = closed.select(F.inline(F.array(
+        F.struct(F.col("low").alias("p"), F.col("x").alias("q"), F.col("y").alias("r"), F.col("low_x").alias("pq"),
+                 F.col("xy").alias("qr"), F.col("y_low").alias("rp")),
+        F.struct(F.col("low").alias("p"), F.col("y").alias("q"), F.col("x").alias("r"), F.col("low_y").alias("pq"),
+                 F.col("yx").alias("qr"), F.col("x_low").alias("rp"))))).where("pq is not null and qr is not null and rp is not null")
+    turns = [("p", "q", "r", "pq", "qr", "rp"), ("q", "r", "p", "qr", "rp", "pq"), ("r", "p", "q", "rp", "pq", "qr")]
+    turned = [F.struct(*[F.col(c).alias(n) for c, n in zip(t, ("a", "b", "c", "ab", "bc", "ca"))]) for t in turns]
+    smallest = F.when(F.col("p") == F.least("p", "q", "r"), turned[0]).when(F.col("q") == F.least("p", "q", "r"), turned[1]).otherwise(turned[2])
+    return circles.select(smallest.alias("circle")).select("circle.*")
+
+
+def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """``node, arrival``: the earliest edge that ends a walk from a source whose edges follow one another in time.
+
+    ``edges`` has ``src, dst`` and ``time``, a struct with an order; each edge of
+    a walk must have a greater ``time`` than the one before.  ``arrival`` has
+    ``time`` and ``src`` of the last edge, the smallest ``src`` if several tie.  Sources have
+    no row.  Each round follows only the nodes whose arrival has improved, until
+    none does.
+    """
+    checkpoint_dir(edges.sparkSession)
+    sources = sources.select("node").distinct().checkpoint()
+    inner = edges.join(sources.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst", "time").checkpoint()
+    arrival = F.struct("time", "src")
+    found = inner.join(sources.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+        F.min(arrival).alias("arrival"))
+    known = found.withColumn("improved", F.lit(True)).checkpoint()
+    while not known.where("improved").isEmpty():
+        front = known.where("improved").select(F.col("node").alias("src"), F.col("arrival.time").alias("since"))
+        later = inner.join(front, "src").where("time > since").groupBy(F.col("dst").alias("node")).agg(F.min(arrival).alias("other"))
+        better = F.col("arrival").isNull() | (F.col("other") < F.col("arrival"))
+        known = known.join(later, "node", "full").select("node", F.when(F.col("other").isNotNull() & better, F.col("other")).otherwise(
+            F.col("arrival")).alias("arrival"), F.coalesce(F.col("other").isNotNull() & better, F.lit(False)).alias("improved")).checkpoint()
+    return known.select("node", "arrival")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.columns import hex_address
-from ledgerlens.operators.graph import connected_components, pagerank, shortest_hops
+from ledgerlens.operators.graph import connected_components, directed_triangles, earliest_arrivals, pagerank, shortest_hops
 from ledgerlens.operators.labels import current_labels
-from ledgerlens.operators.ledger import ZERO_ADDRESS, contract_transfers, unique_events
+from ledgerlens.operators.ledger import ZERO_ADDRESS, contract_transfers, earliest_events, unique_events
+from ledgerlens.plans import sql
 from ledgerlens.sources import Tables
 from ledgerlens.sources.registry import stable_token
 
@@ -56,3 +57,46 @@ def fund_flow_trace(spark: SparkSession, tables_dir: str, max_hops: int = MAX_TR
     return reached.join(firsts.withColumnRenamed("dst", "node"), "node", "left").select(
         F.col("node").alias("address"), F.col("hops").cast("int").alias("hops"),
         F.when(F.col("hops") > 0, F.col("first_received_at")).alias("first_received_at"))
+
+
+def _payments(t: Tables) -> DataFrame:
+    """Stable-token events that move something between two addresses other than the zero address."""
+    zero = F.lit(ZERO_ADDRESS)
+    events = earliest_events(contract_transfers(t.transfers, stable_token(t.registry).contract))
+    return events.where((F.col("value") > 0) & (F.col("from") != zero) & (F.col("to") != zero))
+
+
+def circular_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of three BSC addresses that pass stable tokens round, with the amounts."""
+    flows = _payments(Tables(spark, tables_dir)).where(F.col("from") != F.col("to")).groupBy(
+        F.col("from").alias("src"), F.col("to").alias("dst")).agg(F.sum("value").cast("decimal(38,0)").alias("weight"))
+    circles = directed_triangles(flows)
+    return circles.select(*[hex_address(c).alias(f"address_{i}") for i, c in enumerate("abc", 1)],
+                          *[F.col(c).alias(f"flow_{n}") for c, n in (("ab", 12), ("bc", 23), ("ca", 31))],
+                          F.least("ab", "bc", "ca").alias("circulated"))
+
+
+def treasury_addresses(t: Tables) -> DataFrame:
+    """``node``: BSC addresses now labelled as treasury, in bytes."""
+    return current_labels(t.labels, chain="bsc").where("label = 'treasury'").select(
+        F.unhex(F.regexp_replace("address_key", "^0x", "")).alias("node"))
+
+
+def earliest_fund_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When treasury stable tokens could first have reached each BSC address."""
+    t = Tables(spark, tables_dir)
+    events = _payments(t).select(F.col("from").alias("src"), F.col("to").alias("dst"), F.struct("evt_block_time", "evt_index").alias("time"))
+    return earliest_arrivals(events, treasury_addresses(t)).select(
+        hex_address("node").alias("address"), F.col("arrival.time.evt_block_time").alias("arrived_at"),
+        hex_address("arrival.src").alias("from_address"))
+
+
+CIRCULAR_TRANSFERS_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (evt_tx_hash, evt_index) * FROM token_transfers WHERE contract_address = {sql.STABLE_CONTRACT}
+            ORDER BY evt_tx_hash, evt_index, evt_block_time, ingested_at),
+f AS (SELECT '0x' || hex("from") AS a, '0x' || hex("to") AS b, CAST(sum(value) AS DECIMAL(38,0)) AS flow FROM ev
+      WHERE value > 0 AND "from" <> "to" AND unhex(repeat('00', 20)) NOT IN ("from", "to") GROUP BY 1, 2)
+SELECT x.a AS address_1, y.a AS address_2, z.a AS address_3, x.flow AS flow_12, y.flow AS flow_23, z.flow AS flow_31,
+       least(x.flow, y.flow, z.flow) AS circulated
+FROM f x JOIN f y ON y.a = x.b JOIN f z ON z.a = y.b AND z.b = x.a WHERE x.a < y.a AND x.a < z.a
+"""

@@ -12,6 +12,7 @@ from ledgerlens.plans import (
     costs,
     fees,
     holders,
+    network,
     positions,
     rewards,
     stakers,
@@ -69,6 +70,7 @@ CASES = [
     (trading.top_trading_pairs, trading.TOP_TRADING_PAIRS_SQL, False),
     (trading.daily_price_stability, trading.DAILY_PRICE_STABILITY_SQL, False),
     (trading.depeg_episodes, trading.DEPEG_EPISODES_SQL, False),
+    (network.circular_transfers, network.CIRCULAR_TRANSFERS_SQL, False),
     (trading.depeg_market_depth, trading.DEPEG_MARKET_DEPTH_SQL, False),
     (wallets.solana_wallet_holders, wallets.SOLANA_WALLET_HOLDERS_SQL, False),
     (stakers.staker_reward_allocation, stakers.STAKER_REWARD_ALLOCATION_SQL, False),
