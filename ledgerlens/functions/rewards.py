@@ -22,15 +22,13 @@ def valid_json(body) -> Column:
 
     Spark's readers stop after the first value, so the body is read as the
     elements of a list, alone and before another element: only a single
-    whole value gives one and two.  Variants refuse repeated keys, which JSON
-    allows; the list reader takes them, but also takes single quotes, so it
-    decides alone only where there are none.
+    whole value gives one and two.  They also take single quotes for double
+    ones, so each is replaced by a character that JSON allows in a string and
+    nowhere else.
     """
-    text = _col(body)
+    text = F.translate(_col(body), "'", "?")
     alone, followed = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit("["), text, F.lit(",0]"))
-    whole = (F.json_array_length(alone) == 1) & (F.json_array_length(followed) == 2)
-    strict = F.try_parse_json(text).isNotNull() | ~text.contains("'")
-    return F.when(text.isNotNull(), F.coalesce(whole & strict, F.lit(False))).otherwise(F.lit(False))
+    return F.coalesce((F.json_array_length(alone) == 1) & (F.json_array_length(followed) == 2), F.lit(False))
 
 
 def reward_value(body) -> Column:

@@ -117,10 +117,14 @@ def split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(train_rows: DataFrame) -> PipelineModel:
+    """A forest in which every class weighs the same, however few labels it has."""
+    counts = {r["label"]: r["count"] for r in train_rows.groupBy("label").count().collect()}
+    weights = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, sum(counts.values()) / len(counts) / n)])
     indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=60, maxDepth=8, seed=SEED)
-    return Pipeline(stages=[indexer, assembler, forest]).fit(train_rows)
+    forest = RandomForestClassifier(labelCol="y", featuresCol="features", weightCol="weight", numTrees=60, maxDepth=8,
+                                    featureSubsetStrategy="onethird", seed=SEED)
+    return Pipeline(stages=[indexer, assembler, forest]).fit(train_rows.withColumn("weight", weights[F.col("label")]))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

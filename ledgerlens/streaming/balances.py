@@ -7,9 +7,8 @@ is a streaming aggregation on the event key (checkpointed state): it keeps
 the earliest copy by ``ingested_at`` (ties broken by block time and the other
 columns, as in the batch reports) and the timestamps of the first and the
 latest batch that delivered the key, so an event is counted in the batch that
-first delivered it and never again.  The stored table keeps a commit log, so
-a batch replayed after a restart is applied once; the result equals a
-recomputation over the whole input whatever the batch sizes, stops and
+first delivered it and never again.  A batch replayed after a restart
+overwrites its own rows; the result equals a recomputation over the whole input whatever the batch sizes, stops and
 restarts.
 """
 
@@ -20,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlens.functions.columns import hex_address
 from ledgerlens.operators.ledger import EVENT_KEY
 from ledgerlens.sources.loaders import MAX_RAW_VALUE
-from ledgerlens.streaming.state import KeyedTable, state_dir, stream_table
+from ledgerlens.streaming.state import drain, read_batches, state_dir, stream_table, write_batch
 
 KEYS = ["contract_address", "address"]
-COLUMNS = ["contract_address", "address", "balance", "events", "last_block_time"]
 # order in which copies of one event compete: the earliest delivery wins
 COPY_ORDER = ["ingested_at", "evt_block_time", "contract_address", "from", "to", "value"]
 SCHEMA = "contract_address string, address string, balance decimal(38,0), events long, last_block_time timestamp"
@@ -57,16 +55,13 @@ def maintain_balances(spark: SparkSession, source: DataFrame, root: str) -> Data
     seen = valid.withColumn("batch_time", F.current_timestamp()).groupBy(*EVENT_KEY).agg(
         F.min(F.struct(*COPY_ORDER)).alias("copy"),
         F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("this_batch"))
-    table = KeyedTable(spark, f"{root}/table", COLUMNS, sum_deltas)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(F.col("first_batch") == F.col("this_batch")).select("copy.*")
-        table.apply(batch_deltas(fresh), batch_id)
+        write_batch(batch_deltas(fresh), batch_id, f"{root}/table")
 
-    query = (seen.writeStream.outputMode("update").foreachBatch(apply)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.read(SCHEMA)
+    drain(seen, apply, f"{root}/checkpoint")
+    return sum_deltas(read_batches(spark, f"{root}/table", SCHEMA))
 
 
 def incremental_bsc_balances(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

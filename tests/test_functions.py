@@ -49,6 +49,10 @@ BODIES = [
     ("<html>503 Service Unavailable</html>", False, None),
     ("null", True, None),
     ("[1, 2]", True, None),
+    ("""{"a":"it's","a":1,"rewards":5}""", True, 5.0),
+    ("{'rewards': 5}", False, None),
+    ('{"rewards": 5} {"rewards": 6}', False, None),
+    ("""{"a": 'x"', "a": 1}""", False, None),
 ]
 
 

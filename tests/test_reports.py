@@ -92,6 +92,7 @@ CASES = [
     (loaders.load_instruction_calls, loaders.LOAD_INSTRUCTION_CALLS_SQL, False),
     (stream_balances.incremental_bsc_balances, stream_balances.INCREMENTAL_BSC_BALANCES_SQL, False),
     (streams.stream_daily_transfer_flows, streams.STREAM_DAILY_TRANSFER_FLOWS_SQL, False),
+    (streams.stream_address_bursts, streams.STREAM_ADDRESS_BURSTS_SQL, False),
     (streams.stream_latest_holder_balances, streams.STREAM_LATEST_HOLDER_BALANCES_SQL, False),
     (streams.stream_pool_fees, streams.STREAM_POOL_FEES_SQL, False),
     (streams.stream_large_transfer_alerts, streams.STREAM_LARGE_TRANSFER_ALERTS_SQL, False),
