@@ -14,7 +14,8 @@ form runs.  Equal strings have equal anchors at equal distances, therefore:
 1. runs whose anchor occurs nowhere else are unique;
 2. runs that are equal as a whole repeat as a whole;
 3. only strings in the other runs are compared one by one, with one run of each
-   kind from step 2.
+   kind from step 2.  Runs with the same anchor meet in one task, unless there
+   are very many of them; then their strings are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm.common import read_table, stored
 
 LENGTH = 200
 STEP = 1 << 18  # bytes that a task names buckets for at a time
+MANY_RUNS = 10_000  # so many different runs with one anchor at most are compared in one task
+SPAN = "id long, hash int, first int, last int"
 RUNS = "id long, hash int, first int, last int, anchor long, run long"
 
 
@@ -120,22 +124,85 @@ def by_text(spans: DataFrame) -> DataFrame:
     return rows.select("id", "hash", *[F.col(f"spans.{c}").alias(c) for c in more])
 
 
-def string_names(texts: DataFrame, length: int) -> DataFrame:
-    """``id, hash, first, string, open``: name and start of every string in the spans of ``texts`` (``first, last, open``)."""
+def packed(data: Column) -> Column:
+    """Bytes compressed one by one, which takes half the room of Spark's own compression in a shuffle."""
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("binary")
+    def pack(data: pd.Series) -> pd.Series:
+        return data.map(zstandard.ZstdCompressor(level=1).compress)
+
+    return pack(data)
+
+
+def contexts(texts: DataFrame, length: int) -> DataFrame:
+    """``id, hash, first, anchor, open, many, context``: the bytes of each run in ``texts`` (``packed, first, last, ...``)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("data", "first", "last", "open")))
-            parts = [(i, a, is_open, data[a:b + length]) for i, (data, *spans) in enumerate(rows) for a, b, is_open in zip(*spans)]
-            for data, at, number, position in steps((p[-1] for p in parts), length):
-                text, first, is_open = (np.array([p[k] for p in parts])[number] for k in range(3))
-                yield pa.record_batch([
-                    batch["id"].take(pa.array(text)), batch["hash"].take(pa.array(text)), pa.array((first + position).astype(np.int32)),
-                    pa.array(buckets(data, length)[1][at].view(np.int64)), pa.array(is_open.astype(bool))],
-                    names=["id", "hash", "first", "string", "open"])
+            rows = []
+            for i, (data, *runs) in enumerate(zip(*(batch[c].to_pylist() for c in ("packed", "first", "last", "anchor", "open", "many")))):
+                text = unpack(data)
+                rows += [(i, a, *more, text[a:b + length]) for a, b, *more in zip(*runs)]
+            number, *columns = zip(*rows)
+            number = pa.array(number)
+            yield pa.record_batch([batch["id"].take(number), batch["hash"].take(number), pa.array(columns[0], pa.int32()), *map(
+                pa.array, columns[1:])], names=["id", "hash", "first", "anchor", "open", "many", "context"])
+
+    return texts.mapInArrow(cut, "id long, hash int, first int, anchor long, open boolean, many boolean, context binary")
+
+
+def named(rows: dict[str, list], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every string in ``context``: its bucket's name, the number of its row, and its position there."""
+    parts = [(buckets(data, length)[1][at], number, position) for data, at, number, position in steps(rows["context"], length)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def compared_together(runs: DataFrame, length: int) -> DataFrame:
+    """Spans of the repeated strings in open runs, which are compared with all runs of their anchor."""
+
+    def again(rows: dict[str, list]) -> pa.RecordBatch:
+        names, number, position = named(rows, length)
+        _, kind, times = np.unique(names, return_inverse=True, return_counts=True)
+        hit = np.flatnonzero((times[kind] > 1) & np.array(rows["open"])[number])
+        number, position = number[hit], position[hit]
+        cuts = np.flatnonzero((np.diff(number) != 0) | (np.diff(position) != 1)) + 1 if len(hit) else hit
+        first, last = (np.append(0, cuts), np.append(cuts, len(hit)) - 1) if len(hit) else (hit, hit)
+        columns = [np.array(rows[c], t)[number[first]] for c, t in (("id", np.int64), ("hash", np.int32), ("first", np.int32))]
+        starts = columns.pop()
+        return pa.record_batch([*map(pa.array, columns), pa.array((starts + position[first]).astype(np.int32)),
+                                pa.array((starts + position[last]).astype(np.int32))], names=["id", "hash", "first", "last"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        size = 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if size > 4 * STEP and row["anchor"] != held[-1]["anchor"]:
+                yield again({c: [r[c] for r in held] for c in row})
+                held, size = [], 0
+            held.append(row)
+            size += len(row["context"])
+        if held:
+            yield again({c: [r[c] for r in held] for c in held[0]})
 
-    return texts.select("id", "hash", "data", "first", "last", "open").mapInArrow(
-        name, "id long, hash int, first int, string long, open boolean")
+    return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, SPAN)
+
+
+def compared_apart(runs: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with many runs: every string is a row, so the strings of one anchor reach all tasks."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, number, position = named(batch.to_pydict(), length)
+            number = pa.array(number)
+            yield pa.record_batch([
+                *(batch[c].take(number) for c in ("id", "hash", "open")),
+                pa.array((batch["first"].take(number).to_numpy() + position).astype(np.int32)), pa.array(names.view(np.int64))],
+                names=["id", "hash", "open", "first", "string"])
+
+    strings = runs.mapInArrow(name, "id long, hash int, open boolean, first int, string long")
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    return strings.where("open").join(again, "string").select("id", "hash", "first", F.col("first").alias("last"))
 
 
 def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -143,42 +210,41 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``texts`` has ``id, hash, data``; rows that repeat ``id`` and ``hash`` hold the same bytes.
     """
-    runs = stored(text_runs(texts, length), "suffix-runs")
+    runs = text_runs(texts, length)  # found twice, which costs less than to store them
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     shared = stored(runs.join(anchors, "anchor"), "shared-runs")
     place = F.xxhash64("id", "hash", "first")
     kinds = shared.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(place).alias("one"))
-    several = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"))
-    known = stored(shared.join(kinds.join(several, "anchor"), ["anchor", "run"]).where("several or n > 1").select(
-        "id", "hash", "first", "last", (F.col("n") > 1).alias("whole"),
-        (F.col("several") & ((F.col("n") == 1) | (place == F.col("one")))).alias("compared")), "known-runs")
-    whole = known.where("whole").select("id", "hash", "first", "last")
-    compared = known.where("compared").select("id", "hash", "first", "last", (~F.col("whole")).alias("open"))
-    strings = stored(string_names(texts.join(by_text(compared), ["id", "hash"]), length), "suffix-strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = strings.where("open").select("id", "hash", "first", F.col("first").alias("last"), "string").join(again, "string")
-    return whole.unionByName(single.drop("string"))
-
-
-def without(data: Column, first: Column, last: Column, length: int) -> Column:
-    """``kept, n_removed, n_spans``: bytes without every string that starts in one of the ranges."""
-
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(data: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    known = stored(shared.join(kinds.join(several, "anchor"), ["anchor", "run"]).where("kinds > 1 or n > 1").select(
+        "id", "hash", "first", "last", "anchor", (F.col("n") > 1).alias("whole"), (F.col("kinds") > MANY_RUNS).alias("many"),
+        ((F.col("kinds") > 1) & ((F.col("n") == 1) | (place == F.col("one")))).alias("compared")), "known-runs")
+    wanted = known.where("compared").select("id", "hash", "first", "last", "anchor", (~F.col("whole")).alias("open"), "many")
+    rows = texts.select("id", "hash", packed(F.col("data")).alias("packed")).join(by_text(wanted), ["id", "hash"])
+    compared = stored(contexts(rows, length), "run-contexts")
+    return known.where("whole").select("id", "hash", "first", "last").unionByName(
+        compared_together(compared.where("not many"), length)).unionByName(compared_apart(compared.where("many"), length))
+
+
+def without(packed: Column, first: Column, last: Column, length: int) -> Column:
+    """``data, kept, n_removed, n_spans``: bytes before and after every string goes that starts in one of the ranges."""
+
+    @F.pandas_udf("data binary, kept binary, n_removed long, n_spans long")
+    def cut(packed: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, a, b in zip(data, first, last):
+        for text, a, b in zip(packed.map(zstandard.ZstdDecompressor().decompress), first, last):
             if a is None:
-                rows.append((text, 0, 0))
+                rows.append((text, text, 0, 0))
                 continue
             change = np.zeros(len(text) + 1, np.int32)
             np.add.at(change, a, 1)
             np.add.at(change, b + length, -1)
             covered = np.cumsum(change[:-1]) > 0
             kept = np.frombuffer(text, np.uint8)[~covered].tobytes()
-            rows.append((kept, len(text) - len(kept), int(np.count_nonzero(np.diff(covered, prepend=False) & covered))))
-        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+            rows.append((text, kept, len(text) - len(kept), int(np.count_nonzero(np.diff(covered, prepend=False) & covered))))
+        return pd.DataFrame(rows, columns=["data", "kept", "n_removed", "n_spans"])
 
-    return cut(data, first, last)
+    return cut(packed, first, last)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -194,8 +260,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), F.hash("doc_id", "text").alias("hash"), data.alias("data"))
     spans = by_text(repeated_strings(texts, length))
-    found = without(F.col("data"), F.col("first"), F.col("last"), length)
-    return texts.join(spans, ["id", "hash"], "left").select("doc_id", "data", found.alias("found")).select("doc_id", "data", "found.*")
+    found = without(F.col("packed"), F.col("first"), F.col("last"), length)
+    return texts.withColumn("packed", packed(F.col("data"))).drop("data").join(spans, ["id", "hash"], "left").select(
+        "doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

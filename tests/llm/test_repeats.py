@@ -38,9 +38,10 @@ def made_up(length):
                                                               (None, texts[8], "h", 1, 2), (None, None, "h", 1, 2)]
 
 
-@pytest.mark.parametrize("length, step", [(200, 1 << 18), (200, 512), (24, 1 << 10), (97, 1 << 18)])
-def test_removal_matches_a_count_of_every_string(spark, monkeypatch, length, step):
+@pytest.mark.parametrize("length, step, many", [(200, 1 << 18, 10_000), (200, 512, 2), (24, 1 << 10, 3), (97, 1 << 18, 1)])
+def test_removal_matches_a_count_of_every_string(spark, monkeypatch, length, step, many):
     monkeypatch.setattr(repeats, "STEP", step)
+    monkeypatch.setattr(repeats, "MANY_RUNS", many)
     rows = made_up(length)
     got = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length).collect()
     want = [(r[0], *x) for r, x in zip(rows, slow_removal([r[1] for r in rows], length))]
