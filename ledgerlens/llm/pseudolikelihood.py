@@ -1,30 +1,38 @@
 """Language-model scores of documents by masked pseudo-likelihood.
 
-Every token is predicted from the tokens on both sides of it, and the summed
-log-probabilities score the text.  The predictor is a small network: the two
-neighbours' embeddings meet in a hidden layer, whose output is a distribution
-over all tokens.  The vocabulary is bounded, frequent words plus classes for
-the shapes of all others, so Spark can count how often each token stands
-between each two neighbours over the whole corpus, and these counts are all
-that training needs: each gradient step, in numpy, is one over every token of
-the corpus.
+Every word is predicted from the words on both sides of it, and the summed
+log-probabilities score the text.  The vocabulary is that of the corpus, so
+a word is predicted in two steps, P(class | both sides) and P(word | class):
+
+- A small network sees the classes of two words on each side.  The most frequent
+  words are classes of their own, all others share classes by their shape.
+  Spark counts how often each class stands between each two others over
+  the whole corpus, and these counts are all that training needs: each gradient
+  step, in numpy, is one over every word of the corpus.
+- The counts of all words stay in a Spark table that grows with the corpus.
+  Texts are cut into parts of bounded size, and each part is scored beside the
+  counts of its own words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ledgerlens.llm.common import read_table
+from ledgerlens.llm.common import read_table, stored
 
 FREQUENT_WORDS = 96
 HIDDEN = 24
 STEPS = 120
-SCORES = "n_tokens long, log_likelihood double"
+NEAR = 0.8  # weight of the next words on either side; the ones behind them have the rest
+PART_BYTES = 16 << 20  # text that is scored at a time
+WORDS = "part long, word binary, n long"
 
 
 def shape_class(word: str) -> int:
@@ -39,60 +47,88 @@ SHAPES = 7 * 4
 
 
 class Vocabulary:
-    """Numbers of words: 0 is the edge of a text, then the shape classes, then the frequent words."""
+    """Classes of words: 0 is the edge of a text, then the shapes, then the frequent words."""
 
     def __init__(self, words: list[str]):
         self.numbers = {w: 1 + SHAPES + i for i, w in enumerate(words)}
         self.size = 1 + SHAPES + len(words)
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts with an edge around each, and the number of words in each."""
+        """The classes of all texts' words with two edges around each text, and the number of words in each."""
         words = [(t or "").split() for t in texts]
-        flat: list[int] = [0]
+        flat: list[int] = [0, 0]
         get = self.numbers.get
         known: dict[str, int] = {w: get(w) or 1 + shape_class(w) for w in set().union(*words)} if words else {}
         for w in words:
             flat.extend(map(known.__getitem__, w))
-            flat.append(0)
+            flat += (0, 0)
         return np.array(flat, np.int64), np.array([len(w) for w in words], np.int64)
 
 
-def frequent_words(texts: DataFrame, n: int = FREQUENT_WORDS) -> list[str]:
-    """The ``n`` most frequent words of the whole corpus; ties go by alphabet."""
+def in_parts(docs: DataFrame) -> DataFrame:
+    """``part, doc_id, packed``: compressed texts in parts of bounded size, each from one task."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        size = 0
+        for batch in batches:
+            ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+            size = int(ends[-1]) if len(ends) else size
+            texts = [None if t is None else pack(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
+            yield pa.record_batch([pa.array((TaskContext.get().partitionId() << 32) + ends // PART_BYTES, pa.int64()),
+                                   batch["doc_id"], pa.array(texts, pa.binary())], names=["part", "doc_id", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "part long, doc_id long, packed binary")
+
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def unpacked(texts: pa.Array | pa.ChunkedArray) -> list[str]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return ["" if t is None else unpack(t).decode() for t in texts.to_pylist()]
+
+
+def word_counts(parts: DataFrame) -> DataFrame:
+    """``part, word, n, total``: how often each word stands in a part of the corpus, and in all of it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter[str] = Counter()
-            for text in batch["text"]:
-                seen.update(text.split())
-            yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+            texts = [t.split() for t in unpacked(batch["packed"])]
+            words = pa.array([w.encode() for t in texts for w in t], pa.binary()).dictionary_encode()
+            part = batch["part"].take(pa.array(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), pa.int64()))
+            counts = pa.table({"part": part, "word": words.indices}).group_by(["part", "word"], use_threads=False).aggregate([([], "count_all")])
+            yield from pa.table({"part": counts["part"], "word": words.dictionary.take(counts["word"]),
+                                 "n": counts["count_all"]}).to_batches()
 
-    counts = texts.select("text").where("text is not null").mapInPandas(count, "word string, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in totals.orderBy(F.desc("n"), "word").limit(n).collect()]
+    total = F.sum("n").over(Window.partitionBy("word"))  # a word has a row a part at most, and parts are large
+    return parts.select("part", "packed").mapInArrow(count, WORDS).withColumn("total", total)
 
 
-def neighbour_counts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each token (last axis) stands between each two neighbours, over every token of the corpus."""
+def frequent_words(counts: DataFrame, n: int = FREQUENT_WORDS) -> list[str]:
+    """The ``n`` most frequent words of the whole corpus; ties go by alphabet."""
+    totals = counts.groupBy("word").agg(F.max("total").alias("total"))
+    return [bytes(r.word).decode() for r in totals.orderBy(F.desc("total"), "word").limit(n).collect()]
+
+
+def neighbour_counts(parts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each class (last axis) stands between each two others, next to it and one word further."""
     size = vocabulary.size
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size ** 3, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * size ** 3, np.int64)
         for batch in batches:
             for start in range(0, len(batch), 500):
-                tokens, _ = vocabulary.read(batch["text"].iloc[start:start + 500].tolist())
-                places = (tokens[:-2] * size + tokens[2:]) * size + tokens[1:-1]
-                seen, times = np.unique(places[tokens[1:-1] > 0], return_counts=True)
-                total[seen] += times
-        seen = np.nonzero(total)[0]
-        yield pd.DataFrame({"place": seen, "n": total[seen]})
-
-    rows = texts.select("text").where("text is not null").mapInPandas(count, "place long, n long").groupBy(
-        "place").agg(F.sum("n").alias("n"))
-    counts = np.zeros(size ** 3, np.float32)  # the vocabulary bounds these rows, not the corpus
-    found = rows.toPandas()
+                tokens, _ = vocabulary.read(unpacked(batch["packed"].slice(start, 500)))
+                middle = np.flatnonzero(tokens)
+                for distance in (1, 2):
+                    places = ((distance - 1) * size + tokens[middle - distance]) * size + tokens[middle + distance]
+                    seen, times = np.unique(places * size + tokens[middle], return_counts=True)
+                    total[seen] += times
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["place", "n"])
+
+    found = parts.select("packed").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(2 * size ** 3, np.float32)  # the classes bound these rows, not the corpus
     counts[found["place"].to_numpy(np.int64)] = found["n"]
-    return counts.reshape(size, size, size)
+    return counts.reshape(2, size, size, size)
 
 
 def train(counts: np.ndarray, hidden: int = HIDDEN, steps: int = STEPS, seed: int = 0) -> np.ndarray:
@@ -131,37 +167,46 @@ def train(counts: np.ndarray, hidden: int = HIDDEN, steps: int = STEPS, seed: in
     return np.stack([forward(np.full(size, left), np.arange(size))[1] for left in range(size)]).astype(np.float32)
 
 
-def scores(text: Column, vocabulary: Vocabulary, log_probabilities: np.ndarray, spark: SparkSession) -> Column:
-    """``n_tokens, log_likelihood`` of a text column: the summed log-probability of each token given its neighbours.
-
-    A null or wordless text has no tokens and a sum of 0.
-    """
-    held = spark.sparkContext.broadcast((vocabulary, log_probabilities))
-
-    @F.pandas_udf(SCORES)
-    def of(texts: pd.Series) -> pd.DataFrame:
-        words, table = held.value
-        parts = []
-        for start in range(0, len(texts), 500):
-            tokens, lengths = words.read(texts.iloc[start:start + 500].tolist())
-            logs = np.append(table[tokens[:-2], tokens[2:], tokens[1:-1]].astype(float), 0.0)
-            logs[:-1][tokens[1:-1] == 0] = 0.0
-            sums = np.concatenate([[0.0], np.cumsum(logs)])
-            ends = np.cumsum(lengths + 1)
-            parts.append(pd.DataFrame({"n_tokens": lengths, "log_likelihood": np.where(
-                lengths > 0, sums[ends - 1] - sums[ends - 1 - lengths], 0.0)}))
-        return pd.concat(parts) if parts else pd.DataFrame({"n_tokens": [], "log_likelihood": []})
-
-    return of(text)
+def class_costs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of each class by the next words and by those behind them, one network for each."""
+    return train(counts[0]), train(counts[1])
 
 
 def score(docs: DataFrame, words: int = FREQUENT_WORDS) -> DataFrame:
-    """``doc_id, n_tokens, log_likelihood, mean_log_likelihood`` by a model of these same documents."""
-    vocabulary = Vocabulary(frequent_words(docs, words))
-    table = train(neighbour_counts(docs, vocabulary))
-    found = docs.select("doc_id", scores(F.col("text"), vocabulary, table, docs.sparkSession).alias("found"))
-    return found.select("doc_id", "found.*", F.when(
-        F.col("found.n_tokens") > 0, F.col("found.log_likelihood") / F.col("found.n_tokens")).alias("mean_log_likelihood"))
+    """``doc_id, n_tokens, log_likelihood, mean_log_likelihood`` by a model of these same documents.
+
+    A null or wordless text has no words and a sum of 0.  Repeated rows are
+    scored each, and count each in the model.
+    """
+    spark = docs.sparkSession
+    parts = stored(in_parts(docs), "text-parts")
+    counts = stored(word_counts(parts), "word-counts")
+    vocabulary = Vocabulary(frequent_words(counts, words))
+    seen = neighbour_counts(parts, vocabulary)
+    in_class = np.log(np.maximum(seen[0].sum((0, 1), dtype=np.float64), 1))
+    in_class[1 + SHAPES:] = 0  # a frequent word is its class
+    held = spark.sparkContext.broadcast((vocabulary, *(np.exp(t) for t in class_costs(seen)), in_class))
+
+    def of(texts: pa.Table, own: pa.Table) -> pa.Table:
+        classes, near, far, totals = held.value
+        logs = dict(zip((w.decode() for w in own["word"].to_pylist()), np.log(own["total"].to_numpy()).tolist()))
+        logs.update(dict.fromkeys(classes.numbers, 0.0))
+        lengths, sums = [], []
+        for start in range(0, len(texts), 500):
+            part = unpacked(texts["packed"].slice(start, 500))
+            tokens, n = classes.read(part)
+            at = np.flatnonzero(tokens)
+            word = tokens[at]
+            chance = NEAR * near[tokens[at - 1], tokens[at + 1], word] + (1 - NEAR) * far[tokens[at - 2], tokens[at + 2], word]
+            so_far = np.concatenate([[0.0], np.cumsum(np.log(chance.astype(float)) - totals[word])])
+            ends = np.cumsum(n)
+            lengths.append(n)
+            sums.append(so_far[ends] - so_far[ends - n] + [sum(map(logs.__getitem__, t.split())) for t in part])
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": np.concatenate(lengths), "log_likelihood": np.concatenate(sums)})
+
+    found = parts.groupBy("part").cogroup(counts.select("part", "word", "total").groupBy("part")).applyInArrow(
+        of, "doc_id long, n_tokens long, log_likelihood double")
+    return found.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Pseudo-likelihood against direct sums, host trust against power iteration, licences, and the pipeline's stages."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from ledgerlens.llm.hosttrust import host_links, judge, spread
 from ledgerlens.llm.licences import identifiers, licences, scan
-from ledgerlens.llm.pseudolikelihood import Vocabulary, frequent_words, neighbour_counts, score, train
+from ledgerlens.llm import pseudolikelihood
+from ledgerlens.llm.pseudolikelihood import SHAPES, Vocabulary, class_costs, frequent_words, in_parts, neighbour_counts, score, word_counts
 
 
 def test_fluent_texts_score_higher_than_shuffled_ones(spark):
@@ -20,15 +22,41 @@ def test_fluent_texts_score_higher_than_shuffled_ones(spark):
     got = {r.doc_id: r for r in score(docs, 20).collect()}
     assert got[0].mean_log_likelihood > got[900].mean_log_likelihood + 1
     assert (got[901].n_tokens, got[902].log_likelihood, got[902].mean_log_likelihood) == (0, 0.0, None)
-    vocabulary = Vocabulary(frequent_words(docs, 20))
-    table = train(neighbour_counts(docs, vocabulary))
-    assert np.allclose(np.exp(table).sum(2), 1, atol=1e-4)
-    tokens, _ = vocabulary.read([fluent[0]])
-    direct = sum(table[a, b, t] for a, t, b in zip(tokens, tokens[1:], tokens[2:]))
-    assert got[0].log_likelihood == pytest.approx(direct, rel=1e-3)
     assert score(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("part", [1 << 24, 300])
+def test_scores_are_sums_over_every_word(spark, monkeypatch, part):
+    monkeypatch.setattr(pseudolikelihood, "PART_BYTES", part)
+    rng = random.Random(15)
+    names = [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('klmnr')}" for _ in range(60)] + ["É\u00a0x", "a-1", "LONGERWORDS"]
+    texts = [" ".join(rng.choices(names, k=rng.randrange(30))) for _ in range(80)] + [None, "", "once", "ocne", "x" * 40_000] + ["bak bak"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    parts = in_parts(docs)
+    vocabulary = Vocabulary(frequent_words(word_counts(parts), 9))
+    near, far = map(np.exp, class_costs(neighbour_counts(parts, vocabulary)))
+    assert np.allclose(near.sum(2), 1, atol=1e-4) and np.allclose(far.sum(2), 1, atol=1e-4)
+    all_words = Counter(w for t in texts for w in (t or "").split())
+    classes = Counter()
+    for w, n in all_words.items():
+        classes[vocabulary.read([w])[0][2]] += n
+    got = {r.doc_id: r for r in score(docs, 9).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        tokens, want = vocabulary.read([text])[0], 0.0
+        for k, w in enumerate((text or "").split(), 2):
+            c = tokens[k]
+            want += np.log(0.8 * near[tokens[k - 1], tokens[k + 1], c] + 0.2 * far[tokens[k - 2], tokens[k + 2], c])
+            want += np.log(all_words[w] / classes[c]) if c <= SHAPES else 0
+        assert got[i].log_likelihood == pytest.approx(want, rel=1e-3, abs=1e-6), text
+
+
+def test_words_of_one_shape_differ_by_how_common_they_are(spark):
+    texts = ["the bird sang", "the bird sang", "the bird sat", "the crow sat", "the bird sat"]
+    got = {r.doc_id: r.log_likelihood for r in score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 1).collect()}
+    assert got[4] > got[3]
+
+
 def test_trust_spreads_as_personalised_pagerank(spark):
     rng = random.Random(15)
     hosts = [f"h{i}" for i in range(12)]
