@@ -16,6 +16,7 @@ a word is predicted in two steps, P(class | both sides) and P(word | class):
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,7 @@ HIDDEN = 24
 STEPS = 120
 NEAR = 0.8  # weight of the next words on either side; the ones behind them have the rest
 PART_BYTES = 16 << 20  # text that is scored at a time
+KEPT_WORDS = 500_000  # words whose class a Python worker remembers
 WORDS = "part long, word binary, n long"
 
 
@@ -52,13 +54,16 @@ class Vocabulary:
     def __init__(self, words: list[str]):
         self.numbers = {w: 1 + SHAPES + i for i, w in enumerate(words)}
         self.size = 1 + SHAPES + len(words)
+        self.known = dict(self.numbers)  # classes of the words met so far
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The classes of all texts' words with two edges around each text, and the number of words in each."""
         words = [(t or "").split() for t in texts]
-        flat: list[int] = [0, 0]
-        get = self.numbers.get
-        known: dict[str, int] = {w: get(w) or 1 + shape_class(w) for w in set().union(*words)} if words else {}
+        if len(self.known) > KEPT_WORDS:
+            self.known = dict(self.numbers)
+        known = self.known
+        known.update((w, 1 + shape_class(w)) for w in set().union(*words).difference(known))
+        flat = [0, 0]
         for w in words:
             flat.extend(map(known.__getitem__, w))
             flat += (0, 0)
@@ -90,13 +95,20 @@ def word_counts(parts: DataFrame) -> DataFrame:
     """``part, word, n, total``: how often each word stands in a part of the corpus, and in all of it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = None, Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([part] * len(seen), pa.int64()), pa.array(seen.keys(), pa.string()).cast(pa.binary()),
+                                    pa.array(seen.values(), pa.int64())], names=["part", "word", "n"])
+
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            texts = [t.split() for t in unpacked(batch["packed"])]
-            words = pa.array([w.encode() for t in texts for w in t], pa.binary()).dictionary_encode()
-            part = batch["part"].take(pa.array(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), pa.int64()))
-            counts = pa.table({"part": part, "word": words.indices}).group_by(["part", "word"], use_threads=False).aggregate([([], "count_all")])
-            yield from pa.table({"part": counts["part"], "word": words.dictionary.take(counts["word"]),
-                                 "n": counts["count_all"]}).to_batches()
+            for own, text in zip(batch["part"].to_pylist(), batch["packed"].to_pylist()):
+                if own != part:
+                    yield counted()
+                    part, seen = own, Counter()
+                seen.update(unpack(text).decode().split() if text else ())
+        yield counted()
 
     total = F.sum("n").over(Window.partitionBy("word"))  # a word has a row a part at most, and parts are large
     return parts.select("part", "packed").mapInArrow(count, WORDS).withColumn("total", total)
@@ -115,13 +127,12 @@ def neighbour_counts(parts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * size ** 3, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                tokens, _ = vocabulary.read(unpacked(batch["packed"].slice(start, 500)))
+            for start in range(0, len(batch), 1000):
+                tokens, _ = vocabulary.read(unpacked(batch["packed"].slice(start, 1000)))
                 middle = np.flatnonzero(tokens)
                 for distance in (1, 2):
                     places = ((distance - 1) * size + tokens[middle - distance]) * size + tokens[middle + distance]
-                    seen, times = np.unique(places * size + tokens[middle], return_counts=True)
-                    total[seen] += times
+                    total += np.bincount(places * size + tokens[middle], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["place", "n"])
 
