@@ -103,9 +103,18 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
+def n_files(index: DataFrame) -> int:
+    """How many tasks should read records: as many as wrote them.
+
+    The rows that tell a task what to read are tiny, so Spark would put them all in one.
+    """
+    return max(1, index.select("file").distinct().count())
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, ids``: every record in file order, with the number of ids before it and its ids in 32 bits."""
-    files = read_index(spark, folder).groupBy("shard", "file").agg(F.sum("n_tokens").alias("n"))
+    index = read_index(spark, folder)
+    files = index.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n"))
     past = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = files.select("file", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("start"))
 
@@ -123,7 +132,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                             rows, held = [], 0
                     yield _frame(rows)
 
-    return starts.repartition("file").mapInPandas(read, SEQUENCES)
+    return starts.repartitionByRange(n_files(index), "start").mapInPandas(read, SEQUENCES)
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
@@ -143,7 +152,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
             yield _frame([rows[i] for i in sorted(rows)]).drop(columns="start")
 
     index = read_index(spark, folder).select("file", "offset", order.alias("order"))
-    return index.repartitionByRange("order").sortWithinPartitions("order").mapInPandas(read, "doc_id long, ids binary")
+    return index.repartitionByRange(n_files(index), "order").sortWithinPartitions("order").mapInPandas(read, "doc_id long, ids binary")
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import packing, records
@@ -32,6 +33,14 @@ def test_word_by_word_ids_are_those_of_the_whole_text(texts):
     assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", "<|", "|>", " ", "ab", "\n", ".", "é", "\u3000"]), max_size=9).map("".join), min_size=1))
+def test_special_tokens_are_found_as_the_library_finds_them(texts):
+    encoder = word_tokenizer(default_tokenizer())
+    got = [np.frombuffer(b, encoder.dtype).tolist() for b in encoder.encode(texts)]
+    assert got == [direct(t, 0)[:-1] for t in texts]
+
+
 def documents(spark):
     """Made-up documents with nulls, empty and long texts, a repeated row and a large source."""
     rng = random.Random(5)
@@ -56,6 +65,17 @@ def test_records_round_trip_in_id_order(spark):
     assert sorted(first, key=str) == sorted(other, key=str) == sorted([(r.doc_id, bytes(r.ids)) for r in got], key=str)
 
 
+def test_many_files_are_read_by_many_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that small data has several files
+    try:
+        folder = output_dir(spark, "records-many")
+        records.write_documents(documents(spark)[1], folder, default_tokenizer())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for read in (records.read_records(spark, folder), records.read_shuffled(spark, folder, 1)):
+        assert read.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_damaged_records_are_refused(tmp_path):
     data = bytearray(records.framed(7, b"\x01\x00\x02\x00"))
     for at in (0, 9, 14, len(data) - 1):
