@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm.common import read_table, stored
+from ledgerlens.llm.common import read_table, stored, unused
 
 WINDOW_WORDS = 13
 MAX_WINDOWS = 2_000_000  # benchmark windows held by a task at a time, about 100 bytes each
@@ -148,7 +148,8 @@ def contaminated(hits: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated rows; all other rows and columns stay as they are."""
-    return with_hits(docs, benchmark, "_hits").where(~contaminated(F.col("_hits"))).drop("_hits")
+    hits = unused(docs, "hits")
+    return with_hits(docs, benchmark, hits).where(~contaminated(F.col(hits))).drop(hits)
 
 
 def cut_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -168,7 +169,8 @@ def cut_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return pd.Series([without(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    return with_hits(docs, benchmark, "_hits").withColumn("text", cut("text", "_hits.spans")).drop("_hits")
+    hits = unused(docs, "hits")
+    return with_hits(docs, benchmark, hits).withColumn("text", cut("text", f"{hits}.spans")).drop(hits)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

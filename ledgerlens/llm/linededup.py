@@ -21,7 +21,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm.common import read_table, stored
+from ledgerlens.llm.common import read_table, stored, unused
 
 RARE_HOLDERS = 8  # a line held by so many documents at most pairs all of them
 MIN_WORDS = 51  # shorter common blocks, such as a licence line, stay
@@ -182,13 +182,14 @@ def delete_shared_lines(docs: DataFrame, min_words: int = MIN_WORDS, count: str
     """
     doc = F.when(F.col("doc_id").isNotNull() & F.col("text").isNotNull(),
                  F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")))
+    key, gone = unused(docs, "doc"), unused(docs, "lost")
     lost = shared_lines(docs.select(doc.alias("doc"), "text").where("doc is not null"), min_words).select(
-        F.col("doc").alias("_doc"), F.col("positions").alias("_lost"))
-    left = F.filter(lines_of(F.col("text")), lambda line, i: ~F.array_contains("_lost", i))
-    cut = docs.withColumn("_doc", doc).join(lost, "_doc", "left").withColumn(
-        "text", F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+        F.col("doc").alias(key), F.col("positions").alias(gone))
+    left = F.filter(lines_of(F.col("text")), lambda line, i: ~F.array_contains(gone, i))
+    cut = docs.withColumn(key, doc).join(lost, key, "left").withColumn(
+        "text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if count:
-        cut = cut.withColumn(count, F.coalesce(F.size("_lost"), F.lit(0)))
+        cut = cut.withColumn(count, F.coalesce(F.size(gone), F.lit(0)))
     return cut.select(*[F.col(f"`{c}`") for c in docs.columns], *([count] if count else []))
 
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from ledgerlens.llm.decontaminate import cut_hits, drop_contaminated
 from ledgerlens.llm.linededup import delete_shared_lines, patience
 
 SCHEMA = "doc_id long, text string, positions string"  # positions: a column of the caller's
@@ -89,3 +90,14 @@ def test_every_line_stays_somewhere(spark):
 
 def test_empty_table(spark):
     assert delete_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_of_the_same_names_as_its_own_stay(spark):
+    passage = "\n".join(f"line {i} of a passage that is shared" for i in range(20))
+    schema = "doc_id long, text string, doc string, lost string, Doc_ string, hits string, before string"
+    docs = spark.createDataFrame([(i, f"{passage}\nown {i}", *"abcde") for i in range(3)], schema)
+    got = [tuple(r) for r in delete_shared_lines(docs).orderBy("doc_id").collect()]
+    assert got == [(0, f"{passage}\nown 0", *"abcde"), (1, "own 1", *"abcde"), (2, "own 2", *"abcde")]
+    benchmark = spark.createDataFrame([("item", passage)], "item_id string, text string")
+    assert [tuple(r) for r in drop_contaminated(delete_shared_lines(docs), benchmark).orderBy("doc_id").collect()] == got[1:]
+    assert [r[2:] for r in cut_hits(docs, benchmark).collect()] == [tuple("abcde")] * 3
