@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm import decontaminate, linededup, packing, simhash, toxicity
-from ledgerlens.llm.common import read_table, stored
+from ledgerlens.llm.common import read_table, stored, unused
 from ledgerlens.llm.tokens import default_tokenizer
 
 
@@ -23,9 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def delete_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those that were nothing else go."""
-    cut = linededup.delete_shared_lines(docs.withColumn("_before", F.length("text")))
-    emptied = F.coalesce((F.col("_before") > 0) & (F.trim("text") == ""), F.lit(False))
-    kept = cut.where(~emptied).drop("_before")
+    before = unused(docs, "before")
+    cut = linededup.delete_shared_lines(docs.withColumn(before, F.length("text")))
+    emptied = F.coalesce((F.col(before) > 0) & (F.trim("text") == ""), F.lit(False))
+    kept = cut.where(~emptied).drop(before)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
