@@ -75,7 +75,7 @@ def test_alerts_are_raised_once_over_restarts(spark, small_dir):
         frame(spark, "token_transfers", batch).coalesce(1).write.mode("append").parquet(f"{folder}/token_transfers.parquet")
         got = jobs.stream_large_transfer_alerts(spark, folder).collect()
     assert sorted(r.first_ingested_at.hour for r in got) == [2, 3]
-    emitted = spark.read.parquet(f"{out}/*/table/delta/*")
+    emitted = spark.read.parquet(f"{out}/*/table")
     assert emitted.groupBy("tx_hash", "evt_index").count().where(F.col("count") > 1).isEmpty()
 
 
