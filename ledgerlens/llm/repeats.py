@@ -211,12 +211,14 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``texts`` has ``id, hash, data``; rows that repeat ``id`` and ``hash`` hold the same bytes.
     """
     runs = text_runs(texts, length)  # found twice, which costs less than to store them
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Both sides of these joins come from a shuffle or a table, so that Spark can split a very common anchor.
+    anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     shared = stored(runs.join(anchors, "anchor"), "shared-runs")
     place = F.xxhash64("id", "hash", "first")
     kinds = shared.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(place).alias("one"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    known = stored(shared.join(kinds.join(several, "anchor"), ["anchor", "run"]).where("kinds > 1 or n > 1").select(
+    kinds = stored(kinds.join(several, "anchor"), "run-kinds")
+    known = stored(shared.join(kinds, ["anchor", "run"]).where("kinds > 1 or n > 1").select(
         "id", "hash", "first", "last", "anchor", (F.col("n") > 1).alias("whole"), (F.col("kinds") > MANY_RUNS).alias("many"),
         ((F.col("kinds") > 1) & ((F.col("n") == 1) | (place == F.col("one")))).alias("compared")), "known-runs")
     wanted = known.where("compared").select("id", "hash", "first", "last", "anchor", (~F.col("whole")).alias("open"), "many")
