@@ -1,11 +1,12 @@
 """Toxicity scores that see through disguised spelling.
 
-Abusive words are often written as ``1d10t``, ``i d i o t`` or ``idiooot``.
-Such a word is taken for a noisy copy of a plain one: every character stands
-for itself or for the letters it can replace, repeats may be one letter, and
-separators may be nothing.  A Viterbi search picks the likeliest plain word
-under a character model of the whole corpus.  A logistic model over words and
-word stems, learned from labelled documents, then scores the restored text.
+Abusive words are often written as ``1d10t``, ``!diot``, ``i d i o t`` or
+``idiooot``.  Such a word is taken for a noisy copy of a plain one: every
+character stands for itself or for the letters it can replace, repeats may be
+one letter, and separators and symbols at the edges may be nothing.  A Viterbi
+search picks the likeliest plain word under a character model of the whole
+corpus.  A logistic model over words and word stems, learned from labelled
+documents, then scores the restored text.
 """
 
 from __future__ import annotations
@@ -32,11 +33,15 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäæçèéêëìíîïñòóôöù
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SEPARATORS = ".-_*'~^ "
-EDGES = ".,;:?!%&*#|\"'()[]{}<>-_/~^=+«»"
+EDGES = ".,;:?%&*#\"'()[]{}<>-_/~^=«»"  # punctuation around a word that never is a letter of it there
 # Costs of the channel, as negative log-probabilities.
-DISGUISED, REPEATED, SEPARATED = 1.0, 2.5, 0.3
-SPACED = re.compile(r"(?<!\S)[\w@$!](?:[ .\-_*]+[\w@$!]){3,}(?!\S)")
-_TRIPLE = re.compile(r"(.)\1\1")
+DISGUISED, REPEATED, SEPARATED = 1.0, 4.0, 0.3
+OPENING, CLOSING = {"|": 1.0}, {"!": 0.0, "|": 1.0}  # symbols that often stand before or after a word
+UNUSUAL = 5.0  # any other symbol there is rarely mere punctuation
+SPACED = re.compile(r"(?<!\S)[\w@$!|+€£](?:[ .\-_*]+[\w@$!|+€£]){2,}(?!\S)")
+_REPEAT = re.compile(r"([^\W\d_])\1")
+_NUMBER = re.compile(r"[+$€£]*\d[\d.,:/+\-]*[$€£+!|]*")
+_EMPHASIS = re.compile(r"([^\w\s])\1\1+$")
 
 _N = len(LETTERS) + 1  # 0 stands for anything else
 _CODES = {c: i + 1 for i, c in enumerate(LETTERS)}
@@ -45,58 +50,79 @@ _LOOKUP[[ord(c) for c in LETTERS]] = range(1, _N)
 
 
 def letter_costs(texts: DataFrame) -> np.ndarray:
-    """``-log P(letter | two letters before)`` over every text, as an array by the three letters' codes."""
+    """``-log P(letter | three letters before)`` over every text, as an array by the four letters' codes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_N ** 3, np.int64)
+        total = np.zeros(_N ** 4, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                text = "  ".join(batch["text"].iloc[start:start + 500]).lower()
-                points = np.frombuffer(f"  {text} ".encode("utf-32-le", "replace"), "<u4")
+            for start in range(0, len(batch), 1000):
+                text = "   ".join(batch["text"].iloc[start:start + 1000]).lower()
+                points = np.frombuffer(f"   {text} ".encode("utf-32-le", "replace"), "<u4")
                 codes = _LOOKUP[np.where(points < len(_LOOKUP), points, 0)]
-                total += np.bincount((codes[:-2] * _N + codes[1:-1]) * _N + codes[2:], minlength=_N ** 3)
+                seen = np.bincount(((codes[:-3] * _N + codes[1:-2]) * _N + codes[2:-1]) * _N + codes[3:])
+                total[:len(seen)] += seen
         seen = np.nonzero(total)[0]
         yield pd.DataFrame({"letters": seen, "n": total[seen]})
 
     rows = texts.select("text").where("text is not null").mapInPandas(count, "letters long, n long").groupBy(
-        "letters").agg(F.sum("n").alias("n")).toPandas()  # at most one row for each three letters
-    counts = np.zeros(_N ** 3)
+        "letters").agg(F.sum("n").alias("n")).toPandas()  # at most one row for each four letters
+    counts = np.zeros(_N ** 4, np.float32)
     counts[rows["letters"].to_numpy(np.int64)] = rows["n"]
-    three = counts.reshape(_N, _N, _N)
-    one = (three.sum((0, 1)) + 1) / (three.sum() + _N)
-    two = (three.sum(0) + 5 * one) / (three.sum((0, 2))[:, None] + 5)
-    return -np.log((three + 5 * two) / (three.sum(2)[:, :, None] + 5)).astype(np.float32)
+    four = counts.reshape(_N, _N, _N, _N)
+    shares = np.full(_N, 1 / _N)
+    for unused in (3, 2, 1, 0):  # each order is smoothed with the one below it
+        seen = four.sum(tuple(range(unused)), dtype=np.float64)
+        shares = (seen + 5 * shares) / (seen.sum(-1, keepdims=True) + 5)
+    return -np.log(shares).astype(np.float32)
+
+
+def readings(word: str) -> list[tuple[list[tuple[str, float]], float | None]]:
+    """For each character: the letters it can stand for with their costs, and the cost of its being nothing (None: never)."""
+    inner = [i for i, c in enumerate(word) if c.isalnum()] or [len(word)]
+    out = []
+    for i, char in enumerate(word):
+        letters = [(char, 0.0)] if char.isalpha() else [(c, DISGUISED) for c in DISGUISES.get(char, "")]
+        if char in SEPARATORS or not letters:
+            nothing = SEPARATED
+        elif i < inner[0]:
+            nothing = OPENING.get(char, UNUSUAL)
+        else:
+            nothing = CLOSING.get(char, UNUSUAL) if i > inner[-1] else None
+        out.append((letters, nothing))
+    return out
 
 
 def restore(word: str, costs: np.ndarray) -> str:
-    """The likeliest plain spelling of a lower-case word."""
-    best = {(0, 0): (0.0, "")}  # by the last two letters' codes
-    for char in word:
-        options = [(char, 0.0)] if char in _CODES else [(c, DISGUISED) for c in DISGUISES.get(char, "")]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+    """The likeliest plain spelling of a lower-case word; letters outside ``LETTERS`` stay as they are."""
+    best: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}  # by the last three letters' codes
+    for letters, nothing in readings(word):
+        following: dict[tuple[int, int, int], tuple[float, tuple]] = {}
 
-        def reach(state: tuple[int, int], cost: float, text: str) -> None:
+        def reach(state: tuple[int, int, int], cost: float, text: tuple) -> None:
             if state not in following or cost < following[state][0]:
                 following[state] = (cost, text)
 
-        for (a, b), (cost, text) in best.items():
-            if char in SEPARATORS or not options:
-                reach((a, b), cost + SEPARATED, text)
-            for letter, noise in options:
-                code = _CODES[letter]
-                reach((b, code), cost + noise + float(costs[a, b, code]), text + letter)
-                if b == code:
-                    reach((a, b), cost + noise + REPEATED, text)
+        for state, (cost, text) in best.items():
+            if nothing is not None:
+                reach(state, cost + nothing, text)
+            for letter, noise in letters:
+                code = _CODES.get(letter, 0)
+                reach((*state[1:], code), cost + noise + costs.item(*state, code), (text, letter))
+                if code and state[-1] == code:
+                    reach(state, cost + noise + REPEATED, text)
         best = following
-    return min((cost + float(costs[a, b, 0]), text) for (a, b), (cost, text) in best.items())[1]
+    text = min(((cost + costs.item(*state, 0), text) for state, (cost, text) in best.items()), key=lambda x: x[0])[1]
+    spelled = []
+    while text:
+        text, letter = text
+        spelled.append(letter)
+    return "".join(reversed(spelled))
 
 
 def plain(token: str, costs: np.ndarray) -> str:
-    """A token without the punctuation around it, restored if it looks disguised."""
-    core = token.strip(EDGES)
-    if core.endswith("$$$"):
-        core = core.rstrip("$")
-    if core.isalpha() and not _TRIPLE.search(core) or not any(c.isalpha() for c in core):
+    """A token without the punctuation around it, restored if any character may be a disguise; numbers stay."""
+    core = _EMPHASIS.sub("", token).strip(EDGES)
+    if core.isalpha() and not _REPEAT.search(core) or _NUMBER.fullmatch(core):
         return core
     return restore(core, costs)
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.toxicity import document_toxicity, letter_costs, restore, toxicity
+from ledgerlens.llm.toxicity import LETTERS, REPEATED, document_toxicity, letter_costs, plain, readings, restore, toxicity
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -53,3 +53,51 @@ def test_held_out_labels_are_told_apart(spark, data_dir_of):
     counts = {(r.toxic, r.predicted): r["count"] for r in scored.groupBy("toxic", "predicted").count().collect()}
     assert counts[1, 1] >= 0.8 * (counts[1, 1] + counts.get((1, 0), 0))
     assert counts.get((0, 1), 0) <= 0.02 * counts[0, 0]
+
+
+def cheapest_by_trying_all(word, costs):
+    """Every way to read a word, one by one."""
+    code = lambda text: [LETTERS.find(c) + 1 for c in text]
+    ways = [(0.0, "")]
+    for letters, nothing in readings(word):
+        longer = []
+        for cost, text in ways:
+            if nothing is not None:
+                longer.append((cost + nothing, text))
+            for letter, noise in letters:
+                longer.append((cost + noise + costs[tuple(([0, 0, 0] + code(text))[-3:] + code(letter))], text + letter))
+                if text.endswith(letter) and letter in LETTERS:
+                    longer.append((cost + noise + REPEATED, text))
+        ways = longer
+    return min(cost + costs[tuple(([0, 0, 0] + code(text))[-3:] + [0])] for cost, text in ways), ways
+
+
+def test_search_finds_the_likeliest_of_all_readings(spark):
+    costs = letter_costs(spark.createDataFrame(texts(random.Random(14), 200), SCHEMA))
+    rng = random.Random(15)
+    for _ in range(300):
+        word = "".join(rng.choice("abdeiost01!$@+|(.-*жé") for _ in range(rng.randint(0, 7)))
+        least, ways = cheapest_by_trying_all(word, costs)
+        got = restore(word, costs)
+        ends = tuple(([0, 0, 0] + [LETTERS.find(c) + 1 for c in got])[-3:] + [0])
+        assert min(cost for cost, text in ways if text == got) + costs[ends] == pytest.approx(least, abs=1e-4), word
+
+
+def test_disguises_at_the_edges_doubled_letters_and_numbers(spark):
+    rows = [(i, f"an idiot or a stupid ass {'met the fellow' if i % 2 else 'shit happens'} in the summer", "") for i in range(200)]
+    costs = letter_costs(spark.createDataFrame(rows, SCHEMA))
+    words = {"!diot": "idiot", "shi+": "shit", "@$$": "ass", "stuupid": "stupid", "idiot!!": "idiot", "(idiot)": "idiot",
+             "fellow": "fellow", "summer,": "summer", "$100": "$100", "12,455": "12,455", "!!!": "", "$$$": "", "россия": "россия",
+             "": "", "s" * 50_000 + "tupid": "stupid"}
+    assert {w: plain(w, costs) for w in words} == words
+
+
+def test_short_spaced_words_and_repeated_rows_and_labels(spark):
+    docs = spark.createDataFrame(texts(random.Random(16), 300), SCHEMA).withColumn(
+        "text", F.regexp_replace("text", "blockhead|nitwit", "oaf"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    odd = spark.createDataFrame([(900, "you o a f", ""), (901, "o-a-f", ""), (901, "o-a-f", "")], SCHEMA)
+    everything = docs.unionByName(docs.limit(20)).unionByName(odd)
+    scored = everything.select("doc_id", toxicity(everything, labels.unionByName(labels.limit(10))).alias("s")).collect()
+    assert len(scored) == 323 and all(r.s >= 0.3 for r in scored if r.doc_id >= 900)
+    assert len({(r.doc_id, r.s) for r in scored}) == 302
