@@ -3,14 +3,15 @@
 Pages that an allow rule covers make their host trusted, pages that a block
 rule covers make theirs distrusted.  Trust follows links forwards (whom a
 trusted host links to is likelier good), distrust follows them backwards (who
-links to a blocked host is likelier bad); both are personalised PageRanks.  A
-page without a rule of its own is judged by its host's two scores.
+links to a blocked host is likelier bad); both are personalised PageRanks.
+Hosts that publish the same passages are linked as well, through a node for
+each passage, so a passage on very many hosts costs one link for each of them
+and not one for each pair.  A page without a rule of its own is judged by its
+host's two scores.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm.common import read_table, stored
@@ -19,7 +20,9 @@ from ledgerlens.llm.common import read_table, stored
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
          ("block", "com/de/"))
 DAMPING = 0.85
-PRECISION = 0.05  # share of all trust that may still be on its way when spreading stops
+PRECISION = 1e-6  # share of all trust that may still be on its way when spreading stops
+STEPS_STORED = 10  # steps between two written tables
+PASSAGE_WORDS = 5  # shorter texts say nothing about who copies whom
 LINKS_PER_TASK = 1_000_000
 LINK = r"""(?i)href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -53,37 +56,59 @@ def host_links(pages: DataFrame) -> DataFrame:
     return targets.where("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
+def passage_links(pages: DataFrame) -> DataFrame:
+    """``src, dst, n``: links from hosts to the passages that other hosts have too, and back.
+
+    A passage is the text between two tags.  Its node is named ``#`` and a
+    hash, which no host can be; ``n`` is 1 however often a host repeats it.
+    """
+    texts = pages.select(host_of(F.col("url")).alias("host"), F.explode(
+        F.regexp_extract_all("html", F.lit(">([^<>]+)"), F.lit(1))).alias("text")).where("host != ''")
+    words = F.array_remove(F.split("text", r"\s+"), "")
+    held = texts.select("host", words.alias("words")).where(F.size("words") >= PASSAGE_WORDS).select(
+        "host", F.concat(F.lit("#"), F.hex(F.xxhash64("words"))).alias("passage")).distinct()
+    common = held.groupBy("passage").agg(F.min("host").alias("first"), F.max("host").alias("last")).where("first != last")
+    return held.join(common, "passage", "left_semi").select(F.explode(F.array(
+        F.struct(F.col("host").alias("src"), F.col("passage").alias("dst"), F.lit(1).cast("long").alias("n")),
+        F.struct(F.col("passage").alias("src"), F.col("host").alias("dst"), F.lit(1).cast("long").alias("n"))
+    )).alias("link")).select("link.*")
+
+
 def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, precision: float = PRECISION) -> DataFrame:
     """``kind, host, score``: personalised PageRank of both kinds of seeds (``kind, host, weight``).
 
     Trust moves from ``src`` to ``dst``, distrust from ``dst`` to ``src``.
-    Each step passes on ``damping`` of what arrived in the last one, so after
-    enough steps less than ``precision`` of all trust is still on its way.
-    The steps are joins of the links with one small row per host, in as many
-    tasks as the links need.
+    Each step passes on ``damping`` of what arrived in the last one, until all
+    that can still arrive is less than ``precision``.  A step is one join of
+    the links with a small row per host, in as many tasks as the links need.
+    Every host also has a link to itself (``own``) that carries its score along.
     """
     both = links.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "n"),
         F.struct(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "n")
     )).alias("link")).select("link.*")
     out = both.groupBy("kind", "host").agg(F.sum("n").alias("all"))
-    shares = stored(both.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")),
-                    "host-links")
+    moves = both.join(out, ["kind", "host"]).select(
+        "kind", "host", "to", (F.col("n") / F.col("all") * damping).alias("share"), F.lit(0.0).alias("own"))
+    hosts = both.select("kind", "host").unionByName(both.select("kind", F.col("to").alias("host"))).unionByName(
+        seeds.select("kind", "host")).distinct()
+    shares = stored(moves.unionByName(hosts.select(
+        "kind", "host", F.col("host").alias("to"), F.lit(0.0).alias("share"), F.lit(1.0).alias("own"))), "host-links")
     parts = 1 + shares.count() // LINKS_PER_TASK
     shares = shares.coalesce(parts)
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("all"))
-    moving = stored(seeds.join(totals, "kind").select(
-        "kind", "host", (F.col("weight") / F.col("all") * (1 - damping)).alias("score")).coalesce(parts), "host-seeds")
-    reached = moving
-    for step in range(1, math.ceil(math.log(precision) / math.log(damping)) + 1):
-        moving = shares.join(moving, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(
-            (F.sum(F.col("share") * F.col("score")) * damping).alias("score")).coalesce(parts)
-        if step % 5 == 0:
-            moving = stored(moving, "host-scores")
-            if moving.isEmpty():
-                break
-        reached = reached.unionByName(moving)
-    return reached.groupBy("kind", "host").agg(F.sum("score").alias("score"))
+    start = F.col("weight") / F.col("all") * (1 - damping)
+    state = seeds.join(totals, "kind").select("kind", "host", start.alias("moving"), start.alias("score")).coalesce(parts)
+    while True:
+        state = stored(state, "host-scores")
+        moving = state.groupBy("kind").agg(F.sum("moving").alias("left")).agg(F.max("left")).first()[0] or 0.0
+        if moving * damping / (1 - damping) < precision:
+            return state.select("kind", "host", "score")
+        for _ in range(STEPS_STORED):
+            state = shares.join(state, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(
+                F.sum(F.col("share") * F.col("moving")).alias("moving"),
+                F.sum(F.col("own") * F.col("score")).alias("before")).select(
+                "kind", "host", "moving", (F.col("before") + F.col("moving")).alias("score")).coalesce(parts)
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -111,6 +136,6 @@ def judge(pages: DataFrame, links: DataFrame, rules: tuple[tuple[str, str], ...]
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdicts on the stored pages, by the links that they hold."""
+    """Verdicts on the stored pages, by the links that they hold and the passages that their hosts share."""
     pages = read_table(spark, tables_dir, "pages")
-    return judge(pages, host_links(pages))
+    return judge(pages, host_links(pages).unionByName(passage_links(pages)))

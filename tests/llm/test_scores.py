@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.hosttrust import host_links, judge, spread
+from ledgerlens.llm.hosttrust import host_links, judge, page_verdicts, passage_links, spread
 from ledgerlens.llm.licences import identifiers, licences, scan
 from ledgerlens.llm import pseudolikelihood
 from ledgerlens.llm.pseudolikelihood import SHAPES, Vocabulary, class_costs, frequent_words, in_parts, neighbour_counts, score, word_counts
@@ -101,6 +102,32 @@ def test_rules_and_link_verdicts(spark):
     assert judge(frame.limit(0), host_links(frame.limit(0))).count() == 0
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(40)], "src string, dst string, n long")
+    pages = spark.createDataFrame([(0, "http://h0/"), (1, "http://h40/")], "page_id long, url string")
+    got = {r.host: (r.verdict, r.distrust) for r in judge(pages, links, (("block", "h40/"),)).collect()}
+    assert got["h0"] == ("block", pytest.approx(0.15 * 0.85 ** 40))
+
+
+def test_shared_passages_link_hosts(spark):
+    copied, short = "<p>one and the same six words</p>", "<p>read more here</p>"
+    pages = [(1, "http://x.com/de/", copied + copied + short), (2, "http://copy.net/", "<div> one  and the\nsame six words<br>"),
+             (3, "http://other.net/", short + "<p>this is found on no other host</p>"), (4, "http://x.org/", None), (5, None, copied)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    links = passage_links(frame)
+    assert {(r.src, r.n) for r in links.collect() if r.dst[0] == "#"} == {("x.com", 1), ("copy.net", 1)}
+    assert links.count() == 4
+    got = {r.page_id: r.verdict for r in judge(frame, links).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+
+
+def test_verdicts_do_not_depend_on_page_numbers(spark, data_dir_of, tmp_path):
+    pages = spark.read.parquet(f"{data_dir_of('odd')}/pages.parquet")
+    pages.withColumn("page_id", 7 - 3 * F.col("page_id")).write.parquet(f"{tmp_path}/pages.parquet")
+    known = Counter((r.host, r.path, r.verdict) for r in page_verdicts(spark, data_dir_of("odd")).collect())
+    assert known == Counter((r.host, r.path, r.verdict) for r in page_verdicts(spark, str(tmp_path)).collect())
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal in it.
 
