@@ -2,13 +2,13 @@
 
 A fingerprint has 64 bits; two documents are linked when their fingerprints
 differ in at most three.  The bits are cut into segments of 23, 23 and 18.
-If three segments share at most three errors, two of them have at most one
-each.  The binary Golay code puts every 23-bit word within distance 3 of
-exactly one codeword, so for two words that differ in at most one bit, the
-codeword nearest to either lies within distance 4 of the other.  A fingerprint
-therefore joins under the pair (its own codeword in one segment, every
-codeword within distance 4 in another), and each link meets under one such
-key at least: no link is missed, and each fingerprint needs a few dozen keys.
+Three errors either leave one segment untouched and put one error at most in
+another, or put exactly one in each.  The binary Golay code puts every 23-bit
+word within distance 3 of exactly one codeword, so for two words that differ in
+at most one bit, the codeword nearest to either lies within distance 4 of the
+other.  Fingerprints therefore join under an untouched segment with a codeword
+of a second one, and under codewords of all three.  No link is missed, and keys
+of 30 to 36 bits keep unrelated fingerprints apart in very large corpora.
 Candidates are verified on the full fingerprint inside the join.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -65,17 +65,24 @@ def golay_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     in x's row of the first matrix and in y's row of the second.
     """
     nearest, around = _decoder()
-    own, near = [], []
+    words, own, near = [], [], []
     for start, width in SEGMENTS:
         word = (fingerprints >> np.uint64(start) & np.uint64((1 << width) - 1)).astype(np.int64)
         syndrome = _remainder(word)
-        own.append((word ^ nearest[syndrome]) >> 11)  # the code is systematic: its upper 12 bits are the index
+        words.append(word[:, None])
+        own.append((word ^ nearest[syndrome])[:, None] >> 11)  # the code is systematic: its upper 12 bits are the index
         errors = around[syndrome]
         near.append(np.column_stack([own[-1], np.where(errors > 0, (word[:, None] ^ errors) >> 11, -1)]))
     left, right = [], []
-    for number, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-        left.append(np.where(near[b] >= 0, number << 24 | own[a][:, None] << 12 | near[b], -1))
-        right.append(np.where(near[a] >= 0, number << 24 | near[a] << 12 | own[b][:, None], -1))
+    for number, (same, close) in enumerate(permutations(range(3), 2), 1):  # one segment untouched
+        start = number << 36 | words[same] << 12
+        left.append(start | own[close])
+        right.append(np.where(near[close] >= 0, start | near[close], -1))
+    # One error in each segment; each side lists the codewords around some segments, so that neither needs too many keys.
+    left.append(np.where(near[2] >= 0, own[0] << 24 | own[1] << 12 | near[2], -1))
+    first, second = near[0][:, :, None], near[1][:, None, :]
+    both = np.where((first >= 0) & (second >= 0), first << 24 | second << 12 | own[2][:, :, None], -1)
+    right.append(both.reshape(len(fingerprints), near[0].shape[1] * near[1].shape[1]))
     return np.hstack(left), np.hstack(right)
 
 

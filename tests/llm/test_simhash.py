@@ -90,3 +90,11 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0
     assert keep_one_per_group(empty).count() == 0
+
+
+def test_unrelated_fingerprints_rarely_share_a_key():
+    prints = np.random.default_rng(5).integers(0, 2**64, 30_000, dtype=np.uint64)
+    left, right = (np.unique(m[m >= 0], return_counts=True) for m in golay_keys(prints))
+    _, i, j = np.intersect1d(left[0], right[0], return_indices=True)
+    own = sum(len(set(a[a >= 0]) & set(b[b >= 0])) for a, b in zip(*golay_keys(prints)))
+    assert (left[1][i] * right[1][j]).sum() - own < len(prints) ** 2 / 2**24
