@@ -21,7 +21,7 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
          ("block", "com/de/"))
 DAMPING = 0.85
 PRECISION = 1e-6  # share of all trust that may still be on its way when spreading stops
-STEPS_STORED = 10  # steps between two written tables
+STEPS_STORED = 5  # steps between two written tables
 PASSAGE_WORDS = 5  # shorter texts say nothing about who copies whom
 LINKS_PER_TASK = 1_000_000
 LINK = r"""(?i)href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
@@ -100,12 +100,13 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, precisi
     start = F.col("weight") / F.col("all") * (1 - damping)
     state = seeds.join(totals, "kind").select("kind", "host", start.alias("moving"), start.alias("score")).coalesce(parts)
     while True:
-        state = stored(state, "host-scores")
+        state = stored(state, "host-scores").coalesce(parts)
         moving = state.groupBy("kind").agg(F.sum("moving").alias("left")).agg(F.max("left")).first()[0] or 0.0
         if moving * damping / (1 - damping) < precision:
             return state.select("kind", "host", "score")
         for _ in range(STEPS_STORED):
-            state = shares.join(state, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(
+            # With one task's worth of links a merge join needs no shuffle, and all steps run in that task.
+            state = shares.join(state.hint("merge"), ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(
                 F.sum(F.col("share") * F.col("moving")).alias("moving"),
                 F.sum(F.col("own") * F.col("score")).alias("before")).select(
                 "kind", "host", "moving", (F.col("before") + F.col("moving")).alias("score")).coalesce(parts)
@@ -138,4 +139,4 @@ def judge(pages: DataFrame, links: DataFrame, rules: tuple[tuple[str, str], ...]
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts on the stored pages, by the links that they hold and the passages that their hosts share."""
     pages = read_table(spark, tables_dir, "pages")
-    return judge(pages, host_links(pages).unionByName(passage_links(pages)))
+    return judge(pages, stored(host_links(pages).unionByName(passage_links(pages)), "page-links"))
