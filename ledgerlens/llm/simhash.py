@@ -10,6 +10,9 @@ other.  Fingerprints therefore join under an untouched segment with a codeword
 of a second one, and under codewords of all three.  No link is missed, and keys
 of 30 to 36 bits keep unrelated fingerprints apart in very large corpora.
 Candidates are verified on the full fingerprint inside the join.
+
+Tables with a row per fingerprint are joined by sorting: Spark estimates them
+from compressed columns and would gather them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -154,7 +157,7 @@ def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left = keyed.where("side = 0").select("key", F.col("fp").alias("a"))
     right = keyed.where("side = 1").select("key", F.col("fp").alias("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, (left["key"] == right["key"]) & near).select("a", "b").distinct()
+    return left.hint("merge").join(right, (left["key"] == right["key"]) & near).select("a", "b").distinct()
 
 
 def fingerprint_groups(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -195,10 +198,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     firsts = stored(rows.groupBy("fp").agg(F.min_by("row", "order").alias("row"), F.min("order").alias("order")),
                     "fingerprint-firsts")
     groups = fingerprint_groups(firsts, max_bits)
-    linked = firsts.select("fp", "order").join(groups, "fp")
+    linked = firsts.select("fp", "order").join(groups.hint("merge"), "fp")
     kept = linked.groupBy("group").agg(F.min_by("fp", "order").alias("fp"))
-    dropped = groups.select("fp").join(kept, "fp", "left_anti")
-    return firsts.join(dropped, "fp", "left_anti").select("row.*")
+    dropped = groups.select("fp").join(kept.hint("merge"), "fp", "left_anti")
+    return firsts.join(dropped.hint("merge"), "fp", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,16 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.simhash import close_pairs, fingerprints_of, golay_keys, keep_one_per_group, near_duplicate_groups
+from ledgerlens.llm.simhash import (
+    close_pairs,
+    fingerprints_of,
+    golay_keys,
+    keep_one_per_group,
+    near_duplicate_groups,
+    simhash,
+)
 
 SCHEMA = "doc_id long, text string, fp string"  # fp: a column of the caller's that must not get in the way
 
@@ -86,6 +94,17 @@ def test_one_row_of_each_group_stays_as_it_was(spark):
     assert set(map(tuple, kept.collect())) <= set(rows)
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kept_rows_are_found_without_a_broadcast(spark):
+    _, docs = corpus(spark)
+    prints = docs.select(simhash(F.col("text")).alias("fp")).distinct()
+    assert "Broadcast" not in plan(close_pairs(prints))
+    assert "Broadcast" not in plan(keep_one_per_group(docs))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0
