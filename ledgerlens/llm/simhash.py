@@ -177,11 +177,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")), "fingerprints")
     smallest = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    grouped = smallest.join(fingerprint_groups(smallest, max_bits), "fp", "left").withColumn(
+    grouped = smallest.join(fingerprint_groups(smallest, max_bits).hint("merge"), "fp", "left").withColumn(
         "group", F.coalesce("group", "fp"))
     named = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    component = grouped.join(named, "group").select("fp", "component_id")
-    return prints.join(component, "fp").select(
+    component = grouped.join(named.hint("merge"), "group").select("fp", "component_id")
+    return prints.join(component.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 

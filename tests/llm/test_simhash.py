@@ -105,6 +105,11 @@ def test_kept_rows_are_found_without_a_broadcast(spark):
     assert "Broadcast" not in plan(keep_one_per_group(docs))
 
 
+def test_groups_are_named_without_a_broadcast(spark):
+    _, docs = corpus(spark)
+    assert "Broadcast" not in plan(near_duplicate_groups(docs))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0
