@@ -12,11 +12,11 @@ current step.  Loops end when the result has converged, never at a count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.session import checkpoint_dir
 
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: each node's component, named by its smallest node id.
 
@@ -53,32 +53,37 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     nodes; every node also gets ``(1 - damping) / N``.  Scores sum to 1.
     Each round shrinks the distance to the fixed point by ``damping``, so the
     loop ends for any tolerance above the precision of a double.
+
+    What nodes without successors spread is the same for every node, so the
+    rounds leave it out and the scores are scaled to sum to 1 at the end.
+    Nodes are numbered, and the links are kept partitioned by these numbers, so
+    a round shuffles only scores and the sums that nodes receive.
+    All links of one node lie in one partition, at most one for every other node.
     """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
+    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")).checkpoint()
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct().select(
+        "node", F.monotonically_increasing_id().alias("id")).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("r"))
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
+    source, target = (nodes.select(F.col("node").alias(c), F.col("id").alias(f"{c}_id")) for c in ("src", "dst"))
+    share = (F.col("w") / F.col("out_w")).alias("p")
+    links = e.join(e.groupBy("src").agg(F.sum("w").alias("out_w")), "src").join(source, "src").join(target, "dst").select(
+        "src_id", "dst_id", share).repartition(parts, "src_id").sortWithinPartitions("src_id").persist(StorageLevel.DISK_ONLY)
     base = (1.0 - damping) / n
+    ranks = nodes.select("id", F.lit(base).alias("r"))
     while True:
-        contrib = links.join(ranks.select(F.col("node").alias("src"), "r"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("r")).alias("c"))
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "has_out", F.col("r").alias("old"),
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r")).checkpoint()
-        stats = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("delta"),
-                        F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling")).first()
-        ranks = new.select("node", "has_out", "r")
-        dangling = stats["dangling"] or 0.0
+        received = links.join(ranks.hint("merge"), links["src_id"] == ranks["id"]).groupBy("dst_id").agg(
+            F.sum(F.col("p") * F.col("r")).alias("c"))
+        new = ranks.join(received.hint("merge"), ranks["id"] == received["dst_id"], "left").select(
+            "id", F.col("r").alias("old"), (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")).checkpoint()
+        stats = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("delta"), F.sum("r").alias("total")).first()
+        ranks = new.select("id", "r")
         if stats["delta"] < max(tolerance, 1e-14):
-            return ranks.select("node", F.col("r").alias("pagerank"))
+            links.unpersist()
+            return nodes.join(ranks, "id").select("node", (F.col("r") / F.lit(stats["total"])).alias("pagerank"))
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame, max_hops: int, src: str = "src", dst: str = "dst") -> DataFrame:
