@@ -16,6 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm.common import read_table, stored, with_start
@@ -98,15 +100,23 @@ def service_order(queued: DataFrame, shares: dict[str, float] | None, window: in
     return placed.groupBy("row").agg(F.collect_list(F.struct("at", "start", "length")).alias("parts"))
 
 
-def joined(parts) -> list[list[int]]:
-    """``at, start, length`` of a document's parts in order, as one where they follow each other in the stream too."""
-    out: list[list[int]] = []
-    for at, start, length in sorted((p["at"], p["start"], p["length"]) for p in parts):
-        if out and out[-1][0] + out[-1][2] == at:
-            out[-1][2] += length
-        else:
-            out.append([at, start, length])
-    return out
+def pieces_of(parts: pa.ListArray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``row, at, start, length`` of the runs of one document in one window, from each row's ``at, start, length``.
+
+    Parts that follow each other in the stream too are one, until their window ends.
+    """
+    row, found = pc.list_parent_indices(parts).to_numpy(), parts.flatten()
+    at, start, length = (pc.struct_field(found, c).to_numpy() for c in ("at", "start", "length"))
+    order = np.lexsort((at, row))
+    row, at, start, end = row[order], at[order], start[order], (at + length)[order]
+    apart = (row[1:] != row[:-1]) | (at[1:] != end[:-1])
+    first, last = np.append(True, apart)[:len(row)], np.append(apart, True)[:len(row)]
+    row, at, start, end = row[first], at[first], start[first], end[last]
+    n = (end - 1) // window - at // window + 1
+    run = np.repeat(np.arange(len(at)), n)
+    number = at[run] // window + np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+    begin, until = np.maximum(at[run], number * window), np.minimum(end[run], (number + 1) * window)
+    return row[run], begin, start[run] + begin - at[run], until - begin
 
 
 def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None, window: int = WINDOW_TOKENS,
@@ -125,22 +135,18 @@ def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None
                                  F.monotonically_increasing_id().alias("row")), "packing-ids")
     placed = rows.join(service_order(rows.select("row", "source", "n_tokens"), shares, window), "row")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = []
-            for doc_id, source, ids, n, parts in zip(batch["doc_id"].astype("Int64"), batch["source"], batch["ids"],
-                                                     batch["n_tokens"].tolist(), batch["parts"]):
-                data = wide(ids)
-                for at, start, left in joined(parts):
-                    while left:
-                        sequence, offset = divmod(at, window)
-                        length = min(window - offset, left)
-                        part = data[4 * start:4 * (start + length)]
-                        pieces.append((doc_id, start, length, zlib.crc32(part), n, sequence, offset, source, part))
-                        at, start, left = at + length, start + length, left - length
-            yield pd.DataFrame(pieces, columns=[c.split()[0] for c in PIECES.split(", ")])
-
-    return placed.select("doc_id", "source", "ids", "n_tokens", "parts").mapInPandas(cut, PIECES)
+            row, at, start, length = pieces_of(batch.column("parts"), window)
+            ids = [wide(i) for i in batch.column("ids").to_pylist()]
+            pieces = [ids[r][4 * a:4 * b] for r, a, b in zip(row.tolist(), start.tolist(), (start + length).tolist())]
+            doc_id, n_tokens, source = (batch.column(c).take(pa.array(row)) for c in ("doc_id", "n_tokens", "source"))
+            yield pa.RecordBatch.from_arrays(
+                [doc_id, pa.array(start), pa.array(length), pa.array(map(zlib.crc32, pieces), pa.int64()), n_tokens,
+                 pa.array(at // window), pa.array(at % window), source, pa.array(pieces, pa.binary())],
+                [c.split()[0] for c in PIECES.split(", ")])
+
+    return placed.select(F.col("doc_id").cast("long"), "source", "ids", "n_tokens", "parts").mapInArrow(cut, PIECES)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

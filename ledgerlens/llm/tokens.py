@@ -9,9 +9,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, functions as F
 
-KEPT_WORDS = 600_000  # encoded words that a Python worker remembers, about 400 bytes each
+KEPT_WORDS = 1_000_000  # encoded words that a Python worker remembers, about 200 bytes each
 PUNCTUATION = ".,;:!?%&$#*|"
 # Byte-level BPE spells bytes as letters: those without a visible Latin-1 character take the letters from 256 on.
 _HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
@@ -41,8 +43,8 @@ class WordTokenizer:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.typecode = "H" if self.dtype.itemsize == 2 else "I"
         self.words: dict[str, bytes | None] = {}
-        self.stems: dict[str, bytes] = {}
-        self.ends: dict[str, bytes] = {}
+        self.ends: dict[str, bytes] = {"": b""}
+        self.line_break = self._encode(["\n"])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -50,60 +52,66 @@ class WordTokenizer:
         ends = np.cumsum([0, *map(len, ids)]) * self.dtype.itemsize
         return [flat[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``; None for those that can't stand alone."""
-        cut = []
-        for word in words:
+    def _merged(self, letters: str, before: str = "") -> bytes:
+        """Ids of one run of letters, for which the merges alone decide."""
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array(self.typecode, [t.id for t in self.tokenizer.model.tokenize(before + spelled)]).tobytes()
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of the words in ``new``; None for those that can't stand alone."""
+        words, ends, cut = self.words, self.ends, []
+        for word in new:
             stem = word.rstrip(PUNCTUATION)
-            if stem[-1:].isalpha():
-                cut.append((word, stem, word[len(stem):]))
+            end = word[len(stem):]
+            if end not in ends:
+                ends[end] = self._encode([end])[0]
+            if stem.isalpha() or stem[:1] == "\n" and stem[1:].isalpha():
+                ids = words.get(stem)
+                if ids is None:
+                    ids = words[stem] = self._merged(stem, SPACE) if stem[0] != "\n" else self.line_break + self._merged(stem[1:])
+                if end:
+                    words[word] = ids + ends[end]
+            elif stem[-1:].isalpha():
+                cut.append((word, stem, end))
             elif not word or word.isspace() or word[:1] != "\n" and word[:1].isspace() or word[1:2].isspace():
-                self.words[word] = None
+                words[word] = None
             else:
                 cut.append((word, word, ""))
-        stems = [s for s in {c[1] for c in cut} if s not in self.stems]
-        mixed = [s for s in stems if not s.isalpha()]
-        self.stems.update(zip(mixed, self._encode([s if s[0] == "\n" else " " + s for s in mixed])))
-        merge, code = self.tokenizer.model.tokenize, self.typecode
-        for stem in stems:
-            if stem.isalpha():  # one run of letters: the merges alone decide
-                spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.stems[stem] = array(code, [t.id for t in merge(SPACE + spelled)]).tobytes()
-        ends = [e for e in {c[2] for c in cut} if e not in self.ends]
-        self.ends.update(zip(ends, self._encode(ends)))
-        self.words.update((w, self.stems[s] + self.ends[e]) for w, s, e in cut)
+        mixed = [s for s in {c[1] for c in cut} if s not in words]
+        words.update(zip(mixed, self._encode([s if s[0] == "\n" else " " + s for s in mixed])))
+        words.update((w, words[s] + ends[e]) for w, s, e in cut)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as unsigned little-endian integers of ``dtype``."""
+        """Each text's ids, as unsigned little-endian integers of ``dtype``.
+
+        Arrow finds the different words and puts their ids together, so Python handles each word once.
+        """
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-            self.stems.clear()
-        parts = [t.replace("\n", " \n").split(" ") for t in texts]
-        self._learn([w for w in set().union(*parts) if w not in self.words])
-        firsts = self._encode([p[0] for p in parts])
-        out = []
-        for text, first, words in zip(texts, firsts, parts):
-            ids = list(map(self.words.get, words))
-            ids[0] = first
-            try:
-                out.append(b"".join(ids))
-            except TypeError:  # a word that can't stand alone
-                out += self._encode([text])
-        return out
+            self.ends = {"": b""}
+        parts = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n"), " ")
+        firsts = self._encode(pc.list_element(parts, 0).to_pylist())
+        rest = pc.list_slice(parts, 1)
+        places = rest.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in words if w not in self.words])
+        ids = pa.array([self.words[w] for w in words], pa.large_binary()).take(places.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(rest.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+        # Null where a word can't stand alone.
+        return [first + ids if ids is not None else self._encode([text])[0] for text, first, ids in zip(texts, firsts, joined)]
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        """``encode`` in steps of about a million characters, so that the words of few texts are held at a time."""
+        """``encode`` in steps of about eight million characters, so that the words of few texts are held at a time."""
         out: list[bytes] = []
         held, size = [], 0
         for text in texts:
             held.append(text)
             size += len(text)
-            if size > 1 << 20:
+            if size > 1 << 23:
                 out += self.encode(held)
                 held, size = [], 0
         return out + self.encode(held)
 
-
     def encode_documents(self, texts: pd.Series, end_id: int) -> list[bytes]:
         """Each text's ids and then ``end_id``; a null text is an empty one."""
         end = np.array([end_id], self.dtype).tobytes()

@@ -6,13 +6,15 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import packing, records
-from ledgerlens.llm.tokens import default_tokenizer, word_tokenizer
+from ledgerlens.llm.packing import pieces_of
+from ledgerlens.llm.tokens import WordTokenizer, default_tokenizer, word_tokenizer
 from ledgerlens.session import output_dir
 
 SCHEMA = "doc_id long, text string, source string, ids string, start string"  # the last two: columns of the caller's
@@ -51,6 +53,22 @@ def documents(spark):
     return rows, spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 
+def test_new_words_of_letters_take_the_merges_alone(monkeypatch):
+    encoder, whole = WordTokenizer(default_tokenizer()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: whole.extend(texts) or encode(texts))
+    text = "First line, then\nanother, and\nanother one."
+    assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {t for t in whole if t} == {"First", ",", "."}
+
+
+def test_pieces_are_whole_runs_within_a_window():
+    part = lambda at, start, length: {"at": at, "start": start, "length": length}
+    parts = pa.array([[part(14, 4, 3), part(10, 0, 4)], [], [part(0, 0, 2), part(5, 2, 1)]])
+    assert list(zip(*(c.tolist() for c in pieces_of(parts, 8)))) == [(0, 10, 0, 6), (0, 16, 6, 1), (2, 0, 0, 2), (2, 5, 2, 1)]
+    assert [len(c) for c in pieces_of(parts[:0], 8)] == [0] * 4
+
+
 def test_records_round_trip_in_id_order(spark):
     rows, docs = documents(spark)
     folder = output_dir(spark, "records-test")
