@@ -21,6 +21,7 @@ from ledgerlens.llm.common import read_table, stored, unused
 
 WINDOW_WORDS = 13
 MAX_WINDOWS = 2_000_000  # benchmark windows held by a task at a time, about 100 bytes each
+SCANNED_CHARACTERS = 1_000_000  # of texts whose words a task holds at a time, about 100 bytes each
 HIT_SHARE = 20  # a document is contaminated when one word in so many is hit
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -91,6 +92,13 @@ class WindowSet:
             out.append((count, spans, set().union(*hits.values())))
         return out
 
+    def scan_all(self, texts: list[str | None]) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+        """``scan`` in steps of about ``SCANNED_CHARACTERS``, so that the words of few texts are held at a time."""
+        steps = np.cumsum([len(t or "") for t in texts]) // SCANNED_CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield from self.scan(texts[start:end])
+
 
 def window_sets(benchmark: DataFrame, window: int, max_windows: int) -> Iterator[WindowSet]:
     """The benchmark (``item_id, text``) in sets of about ``max_windows`` windows at most; one empty set at least."""
@@ -123,7 +131,7 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, name: str = "benchmark_hits
         @F.pandas_udf(HITS)
         def scan(texts: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
             rows = []
-            for (count, new, names), old, old_names in zip(held.value.scan(texts.tolist()), spans, items):
+            for (count, new, names), old, old_names in zip(held.value.scan_all(texts.tolist()), spans, items):
                 merged: list[int] = []
                 pairs = new if old is None else sorted([*new, *zip(old[::2].tolist(), old[1::2].tolist())])
                 for start, end in pairs:

@@ -59,8 +59,7 @@ def letter_costs(texts: DataFrame) -> np.ndarray:
                 text = "   ".join(batch["text"].iloc[start:start + 1000]).lower()
                 points = np.frombuffer(f"   {text} ".encode("utf-32-le", "replace"), "<u4")
                 codes = _LOOKUP[np.where(points < len(_LOOKUP), points, 0)]
-                seen = np.bincount(((codes[:-3] * _N + codes[1:-2]) * _N + codes[2:-1]) * _N + codes[3:])
-                total[:len(seen)] += seen
+                np.add.at(total, ((codes[:-3] * _N + codes[1:-2]) * _N + codes[2:-1]) * _N + codes[3:], 1)
         seen = np.nonzero(total)[0]
         yield pd.DataFrame({"letters": seen, "n": total[seen]})
 

@@ -2,10 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from ledgerlens.llm.decontaminate import cut_hits, drop_contaminated, with_hits
+from ledgerlens.llm.decontaminate import WindowSet, cut_hits, drop_contaminated, with_hits
 
 SCHEMA = "doc_id long, text string, items string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -67,3 +68,19 @@ def test_empty_tables(spark):
     _, _, d, b = tables(spark)
     assert with_hits(d.limit(0), b).count() == 0
     assert drop_contaminated(d, b.limit(0)).count() == d.count()
+
+
+def test_memory_of_a_scan_does_not_follow_the_number_of_texts():
+    windows = WindowSet()
+    windows.add("quiz", "rare quiz phrase")
+    windows.prepare()
+    text = "some words before a rare quiz phrase and after " * 200
+
+    def peak(n):
+        tracemalloc.start()
+        assert all(len(spans) == 200 and items == {"quiz"} for _, spans, items in windows.scan_all([text] * n))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(1000) < 1.5 * peak(250)
