@@ -61,12 +61,13 @@ def passage_links(pages: DataFrame) -> DataFrame:
 
     A passage is the text between two tags.  Its node is named ``#`` and a
     hash, which no host can be; ``n`` is 1 however often a host repeats it.
+    Each step of spreading shuffles these names, so the hash is in base 64.
     """
     texts = pages.select(host_of(F.col("url")).alias("host"), F.explode(
         F.regexp_extract_all("html", F.lit(">([^<>]+)"), F.lit(1))).alias("text")).where("host != ''")
     words = F.array_remove(F.split("text", r"\s+"), "")
     held = texts.select("host", words.alias("words")).where(F.size("words") >= PASSAGE_WORDS).select(
-        "host", F.concat(F.lit("#"), F.hex(F.xxhash64("words"))).alias("passage")).distinct()
+        "host", F.concat(F.lit("#"), F.rtrim(F.base64(F.unhex(F.hex(F.xxhash64("words")))), F.lit("="))).alias("passage")).distinct()
     common = held.groupBy("passage").agg(F.min("host").alias("first"), F.max("host").alias("last")).where("first != last")
     return held.join(common, "passage", "left_semi").select(F.explode(F.array(
         F.struct(F.col("host").alias("src"), F.col("passage").alias("dst"), F.lit(1).cast("long").alias("n")),
