@@ -122,6 +122,20 @@ def test_shared_passages_link_hosts(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_passages_of_the_same_hosts_share_a_node(spark):
+    text = lambda *names: "".join(f"<p>this passage is known as {n}</p>" for n in names)
+    held = {"a": "uvwxyz", "b": "uvwxy", "c": "xyz", "d": "z", "e": "q"}
+    pages = spark.createDataFrame([(h, f"http://{h}/", text(*names)) for h, names in held.items()], "page_id string, url string, html string")
+    links = passage_links(pages)
+    assert sorted((r.src, r.n) for r in links.collect() if r.dst[0] == "#") == [
+        ("a", 1), ("a", 2), ("a", 3), ("b", 2), ("b", 3), ("c", 1), ("c", 2), ("d", 1)]
+    apart = spark.createDataFrame([link for h, names in held.items() for n in names if n != "q" for link in ((h, f"#{n}", 1), (f"#{n}", h, 1))],
+                                  "src string, dst string, n long")
+    seeds = spark.createDataFrame([("trust", "a", 2), ("distrust", "d", 1)], "kind string, host string, weight long")
+    scores = [{(r.kind, r.host): r.score for r in spread(seeds, x, precision=1e-3).where("host not like '#%'").collect()} for x in (links, apart)]
+    assert len(scores[0]) == 8 and scores[0] == pytest.approx(scores[1])
+
+
 def test_verdicts_do_not_depend_on_page_numbers(spark, data_dir_of, tmp_path):
     pages = spark.read.parquet(f"{data_dir_of('odd')}/pages.parquet")
     pages.withColumn("page_id", 7 - 3 * F.col("page_id")).write.parquet(f"{tmp_path}/pages.parquet")
